@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerscope.operators import alerts as alert_ops
+from towerscope.operators import archive as archive_ops
+from towerscope.operators import inventory_checks, kpis, lateness, sequences
 from towerscope.operators import marts, outages, quality, towers, weather
 from towerscope.plans import inputs
 from towerscope.schemas import DECODED_COLUMNS, OUTAGE_COLUMNS, TOWER_ALERT_COLUMNS
+from towerscope.sources.archive import as_of_commit, read_archive
 from towerscope.sources.telemetry import decode, read_messages
 from towerscope.sources.weather import parse_replies
 
@@ -163,3 +166,124 @@ def weather_impact_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_snapshot(spark: SparkSession, data_dir: str, run_time: str = SNAPSHOT_RUN_TIME,
                      k: int = 100, seed: int = 0) -> DataFrame:
     return weather.weather_snapshot(inputs.clean(spark, data_dir), inputs.replies(spark, data_dir), run_time, k, seed)
+
+
+# --- telemetry reports ----------------------------------------------------------------------
+
+
+def alert_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.alert_counts_hourly(inputs.alerts(spark, data_dir))
+
+
+def alert_rate_by_radio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.alert_rate_by_radio(inputs.valid(spark, data_dir))
+
+
+def area_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.area_hourly_kpis(inputs.valid(spark, data_dir))
+
+
+def tower_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.tower_daily_kpis(inputs.valid(spark, data_dir))
+
+
+def peak_hour_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.peak_hour_kpis(inputs.valid(spark, data_dir))
+
+
+def rule_vs_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.rule_vs_label_agreement(inputs.valid(spark, data_dir))
+
+
+def top_alerting_towers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return kpis.top_alerting_towers(inputs.alerts(spark, data_dir), k)
+
+
+def approx_distinct_towers_by_area_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.approx_distinct_towers_by_area_hour(inputs.valid(spark, data_dir))
+
+
+def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.approx_latency_quantiles(inputs.valid(spark, data_dir))
+
+
+def approx_top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.top_talkers(decode(read_messages(spark, data_dir)))
+
+
+def publish_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lateness.publish_delay_profile(decode(read_messages(spark, data_dir)))
+
+
+def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lateness.late_reading_audit(inputs.routed(spark, data_dir))
+
+
+def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.reading_gaps(inputs.valid(spark, data_dir))
+
+
+def signal_trend_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.signal_trend_hourly(inputs.valid(spark, data_dir))
+
+
+def alert_flapping_towers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return sequences.alert_flapping_towers(inputs.valid(spark, data_dir), k)
+
+
+def tower_signal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.tower_signal_baseline(inputs.valid(spark, data_dir))
+
+
+def tower_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity sessions per tower over all valid readings (batch form)."""
+    return sequences.tower_sessions(inputs.valid(spark, data_dir))
+
+
+# --- telemetry against the inventory -------------------------------------------------------
+
+def unknown_tower_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory_checks.unknown_tower_readings(inputs.valid(spark, data_dir), inputs.clean(spark, data_dir))
+
+
+def silent_towers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory_checks.silent_towers(inputs.valid(spark, data_dir), inputs.clean(spark, data_dir))
+
+
+def telemetry_inventory_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory_checks.telemetry_inventory_mismatch(inputs.valid(spark, data_dir), inputs.clean(spark, data_dir))
+
+
+def reporting_coverage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory_checks.reporting_coverage_hourly(inputs.valid(spark, data_dir), inputs.clean(spark, data_dir))
+
+
+def tower_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory_checks.tower_scorecard(inputs.valid(spark, data_dir), inputs.health(spark, data_dir))
+
+
+def area_risk_vs_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory_checks.area_risk_vs_outages(
+        marts.regional_risk_index(inputs.clean(spark, data_dir)), inputs.valid(spark, data_dir),
+        inputs.alerts(spark, data_dir))
+
+
+# --- archive ----------------------------------------------------------------------------------
+
+def archive_as_of_commit(spark: SparkSession, data_dir: str, commit_id: int | None = None) -> DataFrame:
+    """The archive as it stood after a commit (default: the lower median of
+    the distinct commit ids)."""
+    archive = read_archive(spark, data_dir)
+    if commit_id is None:
+        commit_id = archive_ops.lower_median_commit(archive)
+        if commit_id is None:
+            return archive.limit(0)
+    return as_of_commit(archive, commit_id)
+
+
+def archive_daily_summary(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
+    return archive_ops.archive_daily_summary(read_archive(spark, data_dir), start_date, end_date)
+
+
+def archive_outages_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archive_ops.archive_outages_replay(read_archive(spark, data_dir))
