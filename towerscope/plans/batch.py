@@ -287,3 +287,65 @@ def archive_daily_summary(spark: SparkSession, data_dir: str, start_date=None, e
 
 def archive_outages_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_ops.archive_outages_replay(read_archive(spark, data_dir))
+
+
+# --- learned models -------------------------------------------------------------------------
+
+def anomaly_label_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Learn the producer's anomaly label from readings before 16:00 UTC and
+    score every reading from then on; the model is saved for live scoring."""
+    from towerscope.operators import learning
+    from towerscope.session import run_dir
+
+    # Decoded once and cut from the JSON parsing lineage: training reads the
+    # rows many times.
+    valid = (
+        inputs.valid(spark, data_dir).where(F.col("event_time").isNotNull())
+        .select("partition", "offset", "event_time", "radio", "signal_strength", "latency_ms",
+                "connected_users", "call_drop_rate", "is_anomaly")
+        .checkpoint(eager=True)
+    )
+    cutoff = learning.telemetry_day_cutoff(valid)
+    if cutoff is None:
+        return spark.createDataFrame([], "partition int, offset bigint, probability double, predicted boolean")
+    model = learning.train_anomaly_model(valid.where(F.col("event_time") < cutoff))
+    model.write().overwrite().save(model_dir or f"{run_dir(spark, 'anomaly_model')}/model")
+    return learning.score_anomalies(model, valid.where(F.col("event_time") >= cutoff))
+
+
+def tower_behaviour_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Cluster tower-days by signal, latency, load, drop rate and alerting."""
+    from towerscope.operators import learning
+
+    return learning.cluster_towers(learning.tower_day_profiles(inputs.valid(spark, data_dir)), k)
+
+
+def export_marts(spark: SparkSession, data_dir: str, target_dir: str | None = None,
+                 jdbc_url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Copy the three inventory marts to the serving store, replacing the
+    served copies (over JDBC when a URL is given, else as Parquet tables
+    below ``target_dir``); returns one row per mart with its row count as
+    read back from the served copy."""
+    from towerscope.session import run_dir
+    from towerscope.sinks.serving import export_table_jdbc
+
+    towers_df = inputs.clean(spark, data_dir)
+    built = {
+        "tower_health_scores": marts.tower_health_scores(towers_df),
+        "operator_performance": marts.operator_performance(towers_df),
+        "regional_risk_index": marts.regional_risk_index(towers_df),
+    }
+    base = target_dir or run_dir(spark, "served_marts")
+    counts = []
+    for name, df in built.items():
+        if jdbc_url:
+            export_table_jdbc(df, jdbc_url, name, properties)
+            served = spark.read.jdbc(jdbc_url, name, properties=dict(properties or {}))
+        else:
+            df.write.mode("overwrite").parquet(f"{base}/{name}")
+            served = spark.read.parquet(f"{base}/{name}")
+        counts.append(served.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("mart"), "rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
