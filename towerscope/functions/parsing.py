@@ -54,22 +54,17 @@ def coerce(c: Column | str, t: T.DataType) -> Column:
     return _try_cast(_as_text(c), t)
 
 
+# Offset at the end of an ISO 8601 text (Z, +hh:mm, +hhmm or +hh).
+ISO_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
 def iso_timestamp(text: Column | str) -> Column:
     """Read ISO 8601 text as a timestamp; anything else gives null.
 
-    The offset is made explicit before parsing, so the result does not depend
-    on the session time zone.
+    The shape is checked first (Spark's cast alone would also accept bare
+    dates and zone names); a text without offset gets ``Z`` appended, so the
+    result does not depend on the session time zone.
     """
     t = _as_text(text)
-    ok = t.rlike(ISO_DATETIME)
-    date = F.regexp_extract(t, ISO_DATETIME, 1)
-    clock = F.regexp_extract(t, ISO_DATETIME, 2)
-    zone = F.regexp_extract(t, ISO_DATETIME, 3)
-    zone = (
-        F.when(zone == "", F.lit("Z"))
-        .when(F.length(zone) == 3, F.concat(zone, F.lit(":00")))
-        .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
-        .otherwise(zone)
-    )
-    normalised = F.concat(date, F.lit("T"), clock, zone)
-    return F.when(ok, F.try_to_timestamp(normalised))
+    explicit = F.when(t.rlike(ISO_OFFSET), t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(t.rlike(ISO_DATETIME), F.try_to_timestamp(explicit))

@@ -32,8 +32,18 @@ JSON_OPTIONS = {
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored telemetry topic as a batch DataFrame."""
-    return read_table(spark, data_dir, "tower_messages")
+    """The stored telemetry topic as a batch DataFrame.
+
+    Decoding JSON is the costliest step of every telemetry job.  When the
+    stored files split into fewer tasks than the cluster has cores (a small
+    topic dump), records are spread evenly first; large inputs already split
+    into many file ranges and are left as they are.
+    """
+    df = read_table(spark, data_dir, "tower_messages")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores, "partition", "offset")
+    return df
 
 
 def read_messages_stream(spark: SparkSession, data_dir: str,
@@ -81,11 +91,18 @@ def event_ts_text(parsed: Column) -> Column:
 def decode(messages: DataFrame) -> DataFrame:
     """Decode topic records into typed readings (decode_telemetry).
 
-    Works on batch and streaming input; one output row per record, repeats kept.
+    Works on batch and streaming input; one output row per record, repeats
+    kept.  Every value is read as text and converted field by field, so a
+    quoted number or a bad value never voids the rest of its record.
+
+    The parse is wrapped in a one-element ``explode``: Catalyst cannot push
+    filters on decoded fields (routes, alerts) through a generator, so it
+    never copies the JSON parse into a filter condition or below a
+    repartition, and every payload is parsed exactly once.
     """
     parsed = messages.select(
         "partition", "offset", "published_at", "payload",
-        parse_payload(F.col("payload")).alias("_p"),
+        F.explode(F.array(parse_payload(F.col("payload")))).alias("_p"),
     )
     p = F.col("_p")
     corrupt = p.isNull() | p.getField(CORRUPT_FIELD).isNotNull()

@@ -40,8 +40,9 @@ def current_object(body: Column) -> Column:
 def parse_replies(replies: DataFrame) -> DataFrame:
     """One row per reply with the four readings, ``has_current`` and ``complete``
     (parse_weather_replies, plus has_current for lookups)."""
-    cur = current_object(F.col("body"))
-    df = replies.withColumn("_cur", cur)
+    # One-element explode: filters on the readings stay above the parse, so
+    # each body is parsed once (see sources.telemetry.decode).
+    df = replies.select("*", F.explode(F.array(current_object(F.col("body")))).alias("_cur"))
     readings = [coerce(F.col("_cur").getField(key), t).alias(name) for name, key, t in READINGS]
     out = df.select(
         "request_id", "lat", "lon", "requested_at", "status",
