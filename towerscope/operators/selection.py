@@ -24,7 +24,10 @@ def value_at_rank(df: DataFrame, keys: list[str], value: str, ranks: DataFrame)
     """``ranks`` holds ``keys`` plus ``k`` (1-based rank); returns keys, k and
     ``value_at_rank``.  Null values are ignored; groups whose k falls outside
     1..n get null."""
-    values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    # Every pass reads the values again: keep only (keys, value), written once
+    # to the shared checkpoint folder, instead of recomputing the input.
+    values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v")) \
+        .checkpoint(eager=True)
     bounds = values.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
                                         F.count(F.lit(1)).alias("_n"))
     state = ranks.join(bounds, keys, "inner").where((F.col("k") >= 1) & (F.col("k") <= F.col("_n"))) \

@@ -106,8 +106,8 @@ def alert_flapping_towers(valid: DataFrame, k: int = 10) -> DataFrame:
 
 BASELINE_WEIGHT = 0.1          # weight of the newest reading
 BASELINE_FLAG_DBM = -15.0      # flag readings this far below the baseline
-# Pandas batches hold one tower-day: small enough for one task, large enough
-# that per-group overhead stays low.
+# Readings are computed in (tower, day) runs: one day of one tower bounds
+# the rows a task orders, and the days are stitched by one row each.
 BASELINE_BUCKET = "day"
 
 _LOCAL_SCHEMA = T.StructType([
@@ -118,70 +118,80 @@ _LOCAL_SCHEMA = T.StructType([
     T.StructField("_local_after", T.DoubleType()),
 ])
 
-
-def _ewma_from_zero(x: np.ndarray, decay: float) -> np.ndarray:
-    """y_i = decay * y_{i-1} + x_i with y_0 = 0, in blocks: closed form inside
-    a block (powers stay small), sequential carry between blocks."""
-    out = np.empty_like(x)
-    block = 256
-    powers = decay ** np.arange(block, dtype=float)
-    inv = decay ** -np.arange(block, dtype=float)
-    carry = 0.0
-    for start in range(0, len(x), block):
-        seg = x[start:start + block]
-        m = len(seg)
-        local = powers[:m] * np.cumsum(seg * inv[:m])
-        local += carry * decay * powers[:m]
-        out[start:start + m] = local
-        carry = local[-1]
-    return out
-
-
-def _local_baseline(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["event_time", "partition", "offset"], kind="mergesort")
-    x = BASELINE_WEIGHT * pdf["signal_strength"].to_numpy(dtype=float)
-    after = _ewma_from_zero(x, 1.0 - BASELINE_WEIGHT)
-    before = np.concatenate([[0.0], after[:-1]])
-    pdf = pdf.assign(_pos=np.arange(1, len(pdf) + 1, dtype=np.int64), _local_before=before, _local_after=after)
-    return pdf[[f.name for f in _LOCAL_SCHEMA.fields]]
-
-
 _CARRY_SCHEMA = T.StructType([
     T.StructField("tower_id", T.LongType()), T.StructField("_bucket", T.TimestampType()),
     T.StructField("_carry", T.DoubleType()), T.StructField("_is_first_bucket", T.BooleanType()),
 ])
 
 
-def _carry_between_hours(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Baseline entering each hour: the previous hour's entering value decayed
-    over its readings plus its own local contribution; the tower's first
-    reading seeds the first hour."""
-    pdf = pdf.sort_values("_bucket")
+def _local_baselines(batches):
+    """EWMA from zero within each (tower, bucket), over rows that arrive
+    sorted by (tower, bucket, event_time, partition, offset).  A run may
+    span Arrow batches; the running value is carried across them."""
+    decay = 1.0 - BASELINE_WEIGHT
+    key, after, pos = None, 0.0, 0
+    cols = [f.name for f in _LOCAL_SCHEMA.fields]
+    for pdf in batches:
+        towers = pdf["tower_id"].to_numpy()
+        buckets = pdf["_bucket"].to_numpy()
+        signals = pdf["signal_strength"].to_numpy(dtype=float)
+        n = len(pdf)
+        positions = np.empty(n, dtype=np.int64)
+        befores = np.empty(n)
+        afters = np.empty(n)
+        for i in range(n):
+            k = (towers[i], buckets[i])
+            if k != key:
+                key, after, pos = k, 0.0, 0
+            befores[i] = after
+            after = decay * after + BASELINE_WEIGHT * signals[i]
+            pos += 1
+            positions[i] = pos
+            afters[i] = after
+        yield pdf.assign(_pos=positions, _local_before=befores, _local_after=afters)[cols]
+
+
+def _carries(batches):
+    """Baseline entering each bucket, over bucket summaries sorted by
+    (tower, bucket): the previous bucket's entering value decayed over its
+    readings plus its own contribution; a tower's first reading seeds it."""
     decay = 1.0 - BASELINE_WEIGHT
-    carries, carry = [], float(pdf["_seed"].iloc[0])
-    for n, end in zip(pdf["_n"].to_numpy(), pdf["_local_end"].to_numpy()):
-        carries.append(carry)
-        carry = carry * decay ** int(n) + float(end)
-    first = np.zeros(len(pdf), dtype=bool)
-    first[0] = True
-    return pd.DataFrame({"tower_id": pdf["tower_id"].to_numpy(), "_bucket": pdf["_bucket"].to_numpy(),
-                         "_carry": carries, "_is_first_bucket": first})
+    tower, carry = None, 0.0
+    for pdf in batches:
+        towers = pdf["tower_id"].to_numpy()
+        seeds = pdf["_seed"].to_numpy(dtype=float)
+        counts = pdf["_n"].to_numpy()
+        ends = pdf["_local_end"].to_numpy(dtype=float)
+        n = len(pdf)
+        out = np.empty(n)
+        first = np.zeros(n, dtype=bool)
+        for i in range(n):
+            if towers[i] != tower:
+                tower, carry = towers[i], seeds[i]
+                first[i] = True
+            out[i] = carry
+            carry = carry * decay ** int(counts[i]) + ends[i]
+        yield pd.DataFrame({"tower_id": towers, "_bucket": pdf["_bucket"].to_numpy(),
+                            "_carry": out, "_is_first_bucket": first})
 
 
 def tower_signal_baseline(valid: DataFrame) -> DataFrame:
     """Exponentially weighted signal baseline per tower (weight 0.1 on the
     newest reading), with readings more than 15 dB below it flagged.
 
-    The recurrence is linear, so each (tower, hour) is computed from zero in
-    one pandas batch per tower-day, the value entering each day is carried
-    over the tower's daily summaries (one row per day), and each reading adds
-    the carried value decayed by its position in the day.
+    The recurrence is linear, so it is computed in two levels: each (tower,
+    day) run from zero, in one ordered Python pass over partitions that
+    Spark hash-partitions by (tower, day) and sorts; then the value entering
+    each day, carried over the tower's daily summaries (one row per day);
+    each reading finally adds the carried value decayed by its position.
     """
     rows = _with_bucket(_timed(valid).select("tower_id", "event_time", "partition", "offset", "signal_strength"),
                         unit=BASELINE_BUCKET)
+    ordered = rows.repartition("tower_id", "_bucket") \
+        .sortWithinPartitions("tower_id", "_bucket", "event_time", "partition", "offset")
     # Used twice below; materialised once in the shared checkpoint folder so
-    # the pandas pass runs once and a lost executor does not repeat it.
-    local = rows.groupBy("tower_id", "_bucket").applyInPandas(_local_baseline, _LOCAL_SCHEMA).checkpoint(eager=True)
+    # the Python pass runs once and a lost executor does not repeat it.
+    local = ordered.mapInPandas(_local_baselines, _LOCAL_SCHEMA).checkpoint(eager=True)
     summaries = local.groupBy("tower_id", "_bucket").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max_by("_local_after", "_pos").alias("_local_end"),
@@ -189,7 +199,8 @@ def tower_signal_baseline(valid: DataFrame) -> DataFrame:
     )
     seed_w = Window.partitionBy("tower_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summaries = summaries.withColumn("_seed", F.first("_first_signal").over(seed_w))
-    carry = summaries.groupBy("tower_id").applyInPandas(_carry_between_hours, _CARRY_SCHEMA)
+    carry = summaries.repartition("tower_id").sortWithinPartitions("tower_id", "_bucket") \
+        .mapInPandas(_carries, _CARRY_SCHEMA)
     decay = 1.0 - BASELINE_WEIGHT
     joined = local.join(carry, ["tower_id", "_bucket"])
     pos = F.col("_pos").cast("double")

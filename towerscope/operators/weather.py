@@ -136,9 +136,15 @@ def located_alerts(alerts: DataFrame) -> DataFrame:
 
 
 def enrich_alerts(alerts: DataFrame, replies: DataFrame) -> DataFrame:
-    """Weather, impact and conclusion for each located alert (enriched_alerts)."""
-    parsed = parse_replies(replies)
-    with_weather = attach_weather_asof(located_alerts(alerts).select(*TOWER_ALERT_COLUMNS), parsed)
+    """Weather, impact and conclusion for each located alert (enriched_alerts).
+
+    Replies are restricted to the alerts' locations before their bodies are
+    parsed, so a micro-batch parses only the replies it can use.
+    """
+    located = located_alerts(alerts).select(*TOWER_ALERT_COLUMNS)
+    sites = located.select(*LOCATION).distinct()
+    parsed = parse_replies(replies.join(sites, LOCATION, "left_semi"))
+    with_weather = attach_weather_asof(located, parsed)
     impact = rules.weather_impact("rain", "wind_speed", "cloud_cover")
     return with_weather.select(
         *TOWER_ALERT_COLUMNS,

@@ -47,9 +47,16 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_messages_stream(spark: SparkSession, data_dir: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stored telemetry topic followed as a stream."""
-    return read_table_stream(spark, data_dir, "tower_messages", TOWER_MESSAGE, max_files_per_trigger)
+                         max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
+    """The stored telemetry topic followed as a stream.
+
+    A topic dump holds few large files, so each micro-batch is spread over
+    the cluster's cores (hashing partition and offset) before decoding.
+    """
+    stream = read_table_stream(spark, data_dir, "tower_messages", TOWER_MESSAGE, max_files_per_trigger)
+    if spread:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism, "partition", "offset")
+    return stream
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -63,6 +70,9 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        # Split topic partitions into at least one task per core, so a
+        # 3-partition topic does not decode on 3 cores.
+        .option("minPartitions", spark.sparkContext.defaultParallelism)
         .load()
     )
     return from_kafka_records(raw)
