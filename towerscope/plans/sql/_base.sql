@@ -115,4 +115,38 @@ parsed_replies AS (
            TRY_CAST(json_extract_string(b, '$.current.cloud_cover') AS INTEGER) AS cloud_cover,
            coalesce(json_type(b, '$.current') = 'OBJECT', false) AS has_current
     FROM replies
+),
+located_alerts AS (
+    SELECT * FROM alerts WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0
+),
+numbered_alerts AS MATERIALIZED (
+    SELECT row_number() OVER () AS _row, * FROM located_alerts
+),
+alert_weather AS (
+    SELECT _row,
+           CASE WHEN status = 200 THEN temperature END AS temperature,
+           CASE WHEN status = 200 THEN wind_speed END AS wind_speed,
+           CASE WHEN status = 200 THEN rain END AS rain,
+           CASE WHEN status = 200 THEN cloud_cover END AS cloud_cover
+    FROM (
+        SELECT n._row, r.status, r.temperature, r.wind_speed, r.rain, r.cloud_cover,
+               row_number() OVER (PARTITION BY n._row ORDER BY r.requested_at DESC, r.request_id DESC) AS rn
+        FROM numbered_alerts n
+        JOIN parsed_replies r ON r.lat = n.lat AND r.lon = n.lon AND r.requested_at <= n.event_time
+    ) WHERE rn = 1
+),
+enriched_flat AS (
+    SELECT a.*, w.temperature, w.wind_speed, w.rain, w.cloud_cover,
+           CASE WHEN coalesce(w.rain, 0) > 5 OR coalesce(w.wind_speed, 0) > 40 THEN 'HIGH'
+                WHEN coalesce(w.rain, 0) > 1 OR coalesce(w.wind_speed, 0) > 20 OR coalesce(w.cloud_cover, 0) > 80 THEN 'MEDIUM'
+                ELSE 'LOW' END AS weather_impact
+    FROM numbered_alerts a LEFT JOIN alert_weather w USING (_row)
+),
+archive_timed AS (
+    SELECT *,
+           CASE WHEN regexp_matches(ts, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?$')
+                THEN TRY_CAST(substr(ts, 1, 10) || 'T' || substr(ts, 12)
+                              || CASE WHEN regexp_matches(ts, '(Z|[+-]\d{2}(:?\d{2})?)$') THEN '' ELSE 'Z' END
+                              AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS event_time
+    FROM event_archive
 )

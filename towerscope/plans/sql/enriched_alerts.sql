@@ -1,24 +1,3 @@
-WITH located AS (
-    SELECT * FROM alerts WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0
-), numbered AS (
-    SELECT row_number() OVER () AS _row, * FROM located
-), matched AS (
-    SELECT n._row, r.status, r.temperature, r.wind_speed, r.rain, r.cloud_cover,
-           row_number() OVER (PARTITION BY n._row ORDER BY r.requested_at DESC, r.request_id DESC) AS rn
-    FROM numbered n JOIN parsed_replies r
-      ON r.lat = n.lat AND r.lon = n.lon AND r.requested_at <= n.event_time
-), picked AS (
-    SELECT n.*, CASE WHEN m.status = 200 THEN m.temperature END AS temperature,
-           CASE WHEN m.status = 200 THEN m.wind_speed END AS wind_speed,
-           CASE WHEN m.status = 200 THEN m.rain END AS rain,
-           CASE WHEN m.status = 200 THEN m.cloud_cover END AS cloud_cover
-    FROM numbered n LEFT JOIN (SELECT * FROM matched WHERE rn = 1) m ON m._row = n._row
-), scored AS (
-    SELECT *, CASE WHEN coalesce(rain, 0) > 5 OR coalesce(wind_speed, 0) > 40 THEN 'HIGH'
-                   WHEN coalesce(rain, 0) > 1 OR coalesce(wind_speed, 0) > 20 OR coalesce(cloud_cover, 0) > 80 THEN 'MEDIUM'
-                   ELSE 'LOW' END AS weather_impact
-    FROM picked
-)
 SELECT "partition", "offset", tower_id, operator, lat, lon, area, ts, event_time, signal_strength, latency_ms,
        connected_users, call_drop_rate, alert_type,
        struct_pack(temperature := temperature, wind_speed := wind_speed, rain := rain,
@@ -26,4 +5,4 @@ SELECT "partition", "offset", tower_id, operator, lat, lon, area, ts, event_time
        CASE weather_impact WHEN 'LOW' THEN 'Technical issue — not weather related'
                            WHEN 'MEDIUM' THEN 'Weather may be a partial cause'
                            ELSE 'Weather is the main cause of the issue' END AS conclusion
-FROM scored
+FROM enriched_flat

@@ -25,12 +25,23 @@ def _watermarked_valid(routed: DataFrame, delay: str = DISORDER) -> DataFrame:
 
 
 def alert_counts_per_minute(routed: DataFrame, delay: str = DISORDER) -> DataFrame:
+    """Alerts and alerting towers per 1-minute window and alert type.
+
+    Healthy readings form a null alert-type group that is dropped by a test
+    on an aggregate (``alerts > 0``).  A test on the grouping key itself
+    would be pushed below the aggregate and the watermark, and only alerting
+    readings would then advance event time.
+    """
     alert_type = F.when(rules.is_alert(), rules.alert_type())
     return (
         _watermarked_valid(routed, delay)
-        .groupBy(F.window("event_time", "1 minute").alias("w"), alert_type.alias("alert_type"))
-        .agg(F.count(F.lit(1)).alias("alerts"), F.size(F.collect_set("tower_id")).cast("long").alias("towers"))
-        .where(F.col("alert_type").isNotNull())
+        .withColumn("_type", alert_type)
+        .groupBy(F.window("event_time", "1 minute").alias("w"), F.col("_type").alias("alert_type"))
+        .agg(
+            F.count(F.col("_type")).alias("alerts"),
+            F.size(F.collect_set(F.when(F.col("_type").isNotNull(), F.col("tower_id")))).cast("long").alias("towers"),
+        )
+        .where(F.col("alerts") > 0)
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "alert_type", "alerts", "towers")
     )
