@@ -317,7 +317,10 @@ def tower_behaviour_clusters(spark: SparkSession, data_dir: str, k: int = 4) ->
     """Cluster tower-days by signal, latency, load, drop rate and alerting."""
     from towerscope.operators import learning
 
-    return learning.cluster_towers(learning.tower_day_profiles(inputs.valid(spark, data_dir)), k)
+    # k-means reads its input once per iteration: materialise the small
+    # profile table instead of re-decoding telemetry each time.
+    profiles = learning.tower_day_profiles(inputs.valid(spark, data_dir)).checkpoint(eager=True)
+    return learning.cluster_towers(profiles, k)
 
 
 def export_marts(spark: SparkSession, data_dir: str, target_dir: str | None = None,

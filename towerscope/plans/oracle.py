@@ -19,6 +19,8 @@ def _compose(body: str) -> str:
     base = (SQL_DIR / "_base.sql").read_text().split("\n", 1)[1].rstrip()
     lines = [ln for ln in body.strip().splitlines() if not ln.lstrip().startswith("--")]
     text = "\n".join(lines)
+    if text[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE {base},\n{text[14:].lstrip()}"
     if text[:4].upper() == "WITH":
         return f"WITH {base},\n{text[4:].lstrip()}"
     return f"WITH {base}\n{text}"
