@@ -36,6 +36,8 @@ def telemetry_inventory_mismatch(valid: DataFrame, towers: DataFrame) -> DataFra
     """Readings of inventory towers whose operator, area and position match
     no inventory row of that tower (null equals null, exact text)."""
     attrs = ["operator", "area", "lat", "lon"]
+    # Read twice below (distinct combinations, then the matching readings).
+    valid = valid.select("partition", "offset", "tower_id", *attrs).checkpoint(eager=True)
     inv = towers.select("tower_id", *attrs).distinct()
     inv_ids = inv.select("tower_id").distinct()
     combos = valid.where(F.col("tower_id").isNotNull()).select("tower_id", *attrs).distinct() \
@@ -57,7 +59,8 @@ def reporting_coverage_hourly(valid: DataFrame, towers: DataFrame) -> DataFrame:
     expanded over that range with ``sequence``, so the grid is generated per
     group row rather than by joining two large tables.
     """
-    timed = valid.where(F.col("event_time").isNotNull())
+    # Read twice below (hour range, reporting towers).
+    timed = valid.where(F.col("event_time").isNotNull()).select("tower_id", "event_time").checkpoint(eager=True)
     span = timed.agg(rules.utc_hour(F.min("event_time")).alias("_h0"), rules.utc_hour(F.max("event_time")).alias("_h1"))
     inv = towers.where(F.col("tower_id").isNotNull()).select("area", "operator", "tower_id").distinct()
     groups = inv.groupBy("area", "operator").agg(F.count(F.lit(1)).alias("inventory_towers"))
@@ -80,6 +83,9 @@ def reporting_coverage_hourly(valid: DataFrame, towers: DataFrame) -> DataFrame:
 
 def tower_scorecard(valid: DataFrame, health: DataFrame) -> DataFrame:
     """Static health score beside observed alerting and outage involvement."""
+    # Read twice below (per-tower counts, outage membership).
+    valid = valid.select("tower_id", "area", "operator", "event_time", "signal_strength", "call_drop_rate",
+                         "latency_ms").checkpoint(eager=True)
     static = health.where(F.col("tower_id").isNotNull()).groupBy("tower_id").agg(F.max("health_score").alias("health_score"))
     observed = valid.where(F.col("tower_id").isNotNull()).groupBy("tower_id").agg(
         F.count(F.lit(1)).alias("_readings"), F.count(F.when(rules.is_alert(), 1)).alias("_alerts"))

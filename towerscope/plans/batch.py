@@ -263,9 +263,12 @@ def tower_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_risk_vs_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Outages and alerts both come from the valid readings: decode once.
+    valid = inputs.valid(spark, data_dir).select(
+        "partition", "offset", "tower_id", "operator", "lat", "lon", "area", "ts", "event_time", "signal_strength",
+        "latency_ms", "connected_users", "call_drop_rate").checkpoint(eager=True)
     return inventory_checks.area_risk_vs_outages(
-        marts.regional_risk_index(inputs.clean(spark, data_dir)), inputs.valid(spark, data_dir),
-        inputs.alerts(spark, data_dir))
+        marts.regional_risk_index(inputs.clean(spark, data_dir)), valid, alert_ops.tower_alerts_from_valid(valid))
 
 
 # --- archive ----------------------------------------------------------------------------------
