@@ -355,3 +355,10 @@ def export_marts(spark: SparkSession, data_dir: str, target_dir: str | None = No
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def operator_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily quality, alerting, outage and weather figures per operator."""
+    from towerscope.operators.scorecards import operator_daily_scorecard as build
+
+    return build(inputs.routed(spark, data_dir), inputs.replies(spark, data_dir))
