@@ -55,18 +55,20 @@ def telemetry_inventory_mismatch(valid: DataFrame, towers: DataFrame) -> DataFra
 def reporting_coverage_hourly(valid: DataFrame, towers: DataFrame) -> DataFrame:
     """Share of each area and operator's inventory towers reporting per hour.
 
-    The hour range comes from a one-row aggregate; each inventory group is
-    expanded over that range with ``sequence``, so the grid is generated per
-    group row rather than by joining two large tables.
+    The hour range is fetched first (two timestamps); each inventory group is
+    then expanded over it with ``sequence``, so the grid is generated per
+    group row rather than by joining two tables.
     """
     # Read twice below (hour range, reporting towers).
     timed = valid.where(F.col("event_time").isNotNull()).select("tower_id", "event_time").checkpoint(eager=True)
-    span = timed.agg(rules.utc_hour(F.min("event_time")).alias("_h0"), rules.utc_hour(F.max("event_time")).alias("_h1"))
+    span = timed.agg(rules.utc_hour(F.min("event_time")).alias("h0"), rules.utc_hour(F.max("event_time")).alias("h1")).first()
     inv = towers.where(F.col("tower_id").isNotNull()).select("area", "operator", "tower_id").distinct()
     groups = inv.groupBy("area", "operator").agg(F.count(F.lit(1)).alias("inventory_towers"))
-    grid = groups.join(F.broadcast(span), how="inner").select(
-        "area", "operator", "inventory_towers",
-        F.explode(F.sequence("_h0", "_h1", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    if span is None or span["h0"] is None:
+        hours = F.array().cast("array<timestamp>")
+    else:
+        hours = F.sequence(F.lit(span["h0"]), F.lit(span["h1"]), F.expr("INTERVAL 1 HOUR"))
+    grid = groups.select("area", "operator", "inventory_towers", F.explode(hours).alias("hour"))
     seen = timed.where(F.col("tower_id").isNotNull()) \
         .select("tower_id", rules.utc_hour("event_time").alias("hour")).distinct()
     reporting = inv.join(seen, "tower_id").groupBy("area", "operator", "hour") \

@@ -147,15 +147,16 @@ def top_talkers(decoded: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Towers sending at least ``min_share`` of all records with a tower id.
 
     Counts per tower are exact (a partial aggregate keeps one row per tower
-    and task, so the heavy hitters themselves never skew the shuffle); the
-    total is a one-row aggregate joined by broadcast.
+    and task, so the heavy hitters themselves never skew the shuffle).  The
+    total is fetched first as a single number and used as a constant.
     """
-    with_id = decoded.where(F.col("tower_id").isNotNull())
+    with_id = decoded.where(F.col("tower_id").isNotNull()).select("tower_id")
     per_tower = with_id.groupBy("tower_id").agg(F.count(F.lit(1)).alias("messages_est"))
-    total = with_id.agg(F.count(F.lit(1)).alias("_n"))
+    total = with_id.count()
+    if total == 0:
+        return per_tower.select("tower_id", "messages_est", F.lit(None).cast("double").alias("share_est")).limit(0)
     return (
-        per_tower.join(F.broadcast(total), how="inner")
-        .where(F.col("messages_est") >= F.lit(min_share) * F.col("_n"))
+        per_tower.where(F.col("messages_est") >= F.lit(min_share * total))
         .select("tower_id", "messages_est",
-                (F.col("messages_est").cast("double") / F.col("_n").cast("double")).alias("share_est"))
+                (F.col("messages_est").cast("double") / F.lit(float(total))).alias("share_est"))
     )

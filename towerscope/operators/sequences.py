@@ -224,16 +224,26 @@ SESSION_GAP = "15 minutes"
 
 
 def tower_sessions(valid: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Runs of a tower's readings less than ``gap`` apart (batch or stream).
+    """Runs of a tower's readings less than ``gap`` apart.
 
-    Spark's session window merges sessions locally inside each task before
-    the shuffle, so a chatty tower arrives at the reducer as a few partial
-    sessions rather than as all of its readings.
+    Sessions are first built inside each (tower, hour) with Spark's session
+    window, so no task orders more than one hour of one tower; the pieces
+    (a handful per tower and hour) are then chained across hours: a piece
+    joins the previous session when it starts before that session's end
+    (last reading plus the gap).
     """
     s = F.session_window("event_time", gap)
-    return (
-        _timed(valid).groupBy("tower_id", s.alias("s"))
-        .agg(F.count(F.lit(1)).alias("readings"), F.count(F.when(rules.is_alert(), 1)).alias("alert_readings"))
-        .select("tower_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                "readings", "alert_readings")
+    pieces = (
+        _timed(valid)
+        .groupBy("tower_id", F.date_trunc(BUCKET, "event_time").alias("_b"), s.alias("s"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(rules.is_alert(), 1)).alias("_a"))
+        .select("tower_id", F.col("s.start").alias("_start"), F.col("s.end").alias("_end"), "_n", "_a")
     )
+    w = Window.partitionBy("tower_id").orderBy("_start")
+    open_until = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    chained = pieces.withColumn("_new", F.coalesce((F.col("_start") >= open_until).cast("int"), F.lit(1))) \
+        .withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return chained.groupBy("tower_id", "_session").agg(
+        F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+        F.sum("_n").cast("long").alias("readings"), F.sum("_a").cast("long").alias("alert_readings"),
+    ).drop("_session")
