@@ -8,6 +8,8 @@ content a consumer of the output would see after the whole stream.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,8 @@ from towerscope.sources.telemetry import decode, read_messages_stream
 from towerscope.sources.weather import read_replies
 from towerscope.streaming import jobs, monitors
 
+log = logging.getLogger(__name__)
+
 
 def _routed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate(read_messages_stream(spark, data_dir))
@@ -34,8 +38,11 @@ def _read_json_records(spark: SparkSession, folder: str, schema: T.StructType) -
 def _json_topic_job(spark: SparkSession, name: str, stream: DataFrame, columns: list[str]) -> DataFrame:
     base = run_dir(spark, name)
     schema = stream.select(*columns).schema
-    jobs.run_to_end(jobs.start_json_topic(stream, columns, f"{base}/topic", f"{base}/checkpoint",
-                                          available_now=True))
+    query = jobs.run_to_end(jobs.start_json_topic(stream, columns, f"{base}/topic", f"{base}/checkpoint",
+                                                  available_now=True))
+    late = jobs.late_rows_dropped(query)
+    if late:
+        log.warning("%s: %d rows arrived after their window closed and were left out", name, late)
     return _read_json_records(spark, f"{base}/topic", schema)
 
 
