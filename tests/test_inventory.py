@@ -50,15 +50,15 @@ def test_funnel_and_quarantine_account_for_every_row(spark, odd):
 
 
 def test_csv_readers_round_trip(spark, tmp_path):
-    from towerscope.sinks.files import replace_csv
+    from towerscope.sinks.files import publish_csv
     from towerscope.sources.cells import read_cell_csv, read_cell_csv_with_header
 
     raw = spark.createDataFrame([GOOD, _with(cell=2, lat=None)], RAW_CELL)
     raw.write.mode("overwrite").option("header", False).csv(str(tmp_path / "plain"))
     assert_same_rows(rows_of_spark(read_cell_csv(spark, str(tmp_path / "plain"))), rows_of_spark(raw), "csv")
     spaced = raw.toDF(*[f" {c} " for c in raw.columns])
-    replace_csv(spaced, str(tmp_path / "header"))
-    assert_same_rows(rows_of_spark(read_cell_csv_with_header(spark, str(tmp_path / "header"))), rows_of_spark(raw), "csv header")
+    folder = publish_csv(spaced, str(tmp_path / "header"))
+    assert_same_rows(rows_of_spark(read_cell_csv_with_header(spark, folder)), rows_of_spark(raw), "csv header")
 
 
 def test_sample_is_exact_and_repeatable(spark, sf001):

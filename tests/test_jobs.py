@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from towerscope.plans import inventory_jobs
+from towerscope.sinks.files import read_latest_csv
+from towerscope.sinks.publish import latest_version
 from towerscope.schemas import RAW_CELL
 
 ROWS = [
@@ -19,13 +21,16 @@ def test_clean_and_refresh_jobs(spark, tmp_path):
     report = inventory_jobs.run_clean_towers(spark, str(tmp_path / "export"), str(tmp_path / "towers"))
     assert report["funnel"] == {"total_rows": 4, "after_operator": 3, "after_coordinates": 2, "after_range": 2}
     assert {r["operator"]: r["towers"] for r in report["towers_per_operator"]} == {"Vodafone": 1, "e&": 1}
-    assert spark.read.option("header", True).csv(str(tmp_path / "towers_quarantine")).count() == 2
+    assert read_latest_csv(spark, str(tmp_path / "towers_quarantine")).count() == 2
 
     assert not inventory_jobs.run_refresh_towers(spark, str(tmp_path / "missing"), str(tmp_path / "towers"))
-    assert spark.read.option("header", True).csv(str(tmp_path / "towers")).count() == 2
+    assert read_latest_csv(spark, str(tmp_path / "towers")).count() == 2
     raw.write.option("header", True).csv(str(tmp_path / "export_h"))
     assert inventory_jobs.run_refresh_towers(spark, str(tmp_path / "export_h"), str(tmp_path / "towers"))
-    assert spark.read.option("header", True).csv(str(tmp_path / "towers")).count() == 3
+    assert read_latest_csv(spark, str(tmp_path / "towers")).count() == 3
+    # The earlier tower file is still there, as version 1.
+    assert latest_version(spark, str(tmp_path / "towers")).endswith("version=2")
+    assert spark.read.option("header", True).csv(str(tmp_path / "towers" / "version=1")).count() == 2
 
 
 def test_snapshot_job_skips_missing_towers(spark, sf0001, tmp_path):

@@ -17,6 +17,7 @@ from towerscope.operators.outages import outage_tower_members, regional_outages
 
 
 def unknown_tower_readings(valid: DataFrame, towers: DataFrame) -> DataFrame:
+    """Per tower missing from the inventory: readings, operators, first and last reading."""
     per_tower = valid.where(F.col("tower_id").isNotNull()).groupBy("tower_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.countDistinct("operator").alias("operators"),
@@ -28,6 +29,7 @@ def unknown_tower_readings(valid: DataFrame, towers: DataFrame) -> DataFrame:
 
 
 def silent_towers(valid: DataFrame, towers: DataFrame) -> DataFrame:
+    """Distinct inventory rows whose tower sent no valid reading."""
     reporting = valid.where(F.col("tower_id").isNotNull()).select("tower_id").distinct()
     return towers.distinct().join(reporting, "tower_id", "left_anti")
 
@@ -103,6 +105,7 @@ def tower_scorecard(valid: DataFrame, health: DataFrame) -> DataFrame:
 
 
 def area_risk_vs_outages(risk: DataFrame, valid: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Risk rating per area beside its outage windows and alerting readings."""
     outs = regional_outages(valid).groupBy("area").agg(
         F.count(F.lit(1)).alias("_windows"), F.max("affected_towers").alias("max_affected_towers"))
     alert_counts = alerts.groupBy("area").agg(F.count(F.lit(1)).alias("_alerts"))

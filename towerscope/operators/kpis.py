@@ -20,6 +20,7 @@ def _alert_count():
 
 
 def alert_counts_hourly(alerts: DataFrame) -> DataFrame:
+    """Alerts and alerting towers per operator, area, alert type and UTC hour."""
     return (
         alerts.where(F.col("event_time").isNotNull())
         .groupBy("operator", "area", "alert_type", rules.utc_hour("event_time").alias("hour"))
@@ -28,6 +29,7 @@ def alert_counts_hourly(alerts: DataFrame) -> DataFrame:
 
 
 def alert_rate_by_radio(valid: DataFrame) -> DataFrame:
+    """Readings, alerting readings and their ratio per reported radio."""
     return (
         valid.groupBy("radio")
         .agg(F.count(F.lit(1)).alias("readings"), _alert_count().alias("alert_readings"))
@@ -36,6 +38,7 @@ def alert_rate_by_radio(valid: DataFrame) -> DataFrame:
 
 
 def area_hourly_kpis(valid: DataFrame) -> DataFrame:
+    """Readings, distinct towers, mean readings and alerting per area, operator and hour."""
     return (
         valid.where(F.col("event_time").isNotNull())
         .groupBy("area", "operator", rules.utc_hour("event_time").alias("hour"))
@@ -51,6 +54,7 @@ def area_hourly_kpis(valid: DataFrame) -> DataFrame:
 
 
 def tower_daily_kpis(valid: DataFrame) -> DataFrame:
+    """Per tower and UTC day: counts, signal, latency, drop rate, load, alerts, first and last reading."""
     return (
         valid.where(F.col("tower_id").isNotNull() & F.col("event_time").isNotNull())
         .groupBy("tower_id", rules.utc_date("event_time").alias("day"))
@@ -88,6 +92,7 @@ def peak_hour_kpis(valid: DataFrame, zone: str = rules.NETWORK_ZONE) -> DataFram
 
 
 def rule_vs_label_agreement(valid: DataFrame) -> DataFrame:
+    """The alert rule against the producer's anomaly label, per operator."""
     alerted = rules.is_alert()
     label = F.col("is_anomaly")
     agg = valid.groupBy("operator").agg(

@@ -24,10 +24,12 @@ def validate(messages: DataFrame) -> DataFrame:
 
 
 def valid_rows(routed: DataFrame) -> DataFrame:
+    """Rows routed valid."""
     return routed.where(F.col("route") == rules.ROUTE_VALID)
 
 
 def dead_letter_rows(routed: DataFrame) -> DataFrame:
+    """Rows routed to the dead-letter output."""
     return routed.where(F.col("route") == rules.ROUTE_DEAD_LETTER)
 
 

@@ -1,7 +1,10 @@
 """File-based inventory jobs: the monthly and initial tower loads, the
 hourly weather snapshot and the mart rebuilds, as a scheduler would call
 them.  Each reads its inputs from paths, writes its outputs and returns a
-small report; none collects data rows."""
+small report; none collects data rows.
+
+Replacing a file means publishing its next version (``sinks.publish``):
+readers take the newest version, and earlier ones are left in place."""
 
 from __future__ import annotations
 
@@ -9,52 +12,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerscope.operators import marts, towers, weather
-from towerscope.sinks.files import replace_csv
+from towerscope.sinks.files import publish_csv, read_latest_csv
+from towerscope.sinks.publish import latest_version
 from towerscope.sources.cells import path_exists, read_cell_csv, read_cell_csv_with_header
 from towerscope.session import prepare
 
 
 def run_clean_towers(spark: SparkSession, export_csv: str, tower_dir: str,
                      quarantine_dir: str | None = None) -> dict:
-    """Initial load: headerless export in, tower file (CSV with a header) out,
-    dropped rows written beside it with their reason.  Returns the cleaning
-    funnel and the towers per operator (a few rows each)."""
+    """Initial load: headerless export in, tower file (CSV with a header) out
+    as the next version of ``tower_dir``, dropped rows published beside it
+    with their reason.  Returns the cleaning funnel and the towers per
+    operator (a few rows each)."""
     prepare(spark)
     raw = read_cell_csv(spark, export_csv)
     clean = towers.clean_towers(raw)
-    replace_csv(clean, tower_dir)
-    replace_csv(towers.quarantine_bad_cells(raw), quarantine_dir or f"{tower_dir.rstrip('/')}_quarantine")
+    publish_csv(clean, tower_dir)
+    publish_csv(towers.quarantine_bad_cells(raw), quarantine_dir or f"{tower_dir.rstrip('/')}_quarantine")
     funnel = towers.cleaning_funnel(raw).first().asDict()
-    per_operator = [r.asDict() for r in towers.operator_tower_counts(spark.read.option("header", True)
-                                                                      .schema(clean.schema).csv(tower_dir)).collect()]
+    published = read_latest_csv(spark, tower_dir, clean.schema)
+    per_operator = [r.asDict() for r in towers.operator_tower_counts(published).collect()]
     return {"funnel": funnel, "towers_per_operator": per_operator}
 
 
 def run_refresh_towers(spark: SparkSession, export_csv: str, tower_dir: str) -> bool:
-    """Monthly refresh: replace the tower file from an export with a header.
+    """Monthly refresh: publish a new tower file from an export with a header.
     Does nothing, and returns False, when the export is missing."""
     prepare(spark)
     if not path_exists(spark, export_csv):
         return False
-    refreshed = towers.refresh_towers(read_cell_csv_with_header(spark, export_csv))
-    # Written to a sibling folder first: the old file stays readable until
-    # the new one is complete.
-    staged = f"{tower_dir.rstrip('/')}_next"
-    replace_csv(refreshed, staged)
-    replace_csv(spark.read.option("header", True).schema(refreshed.schema).csv(staged), tower_dir)
+    publish_csv(towers.refresh_towers(read_cell_csv_with_header(spark, export_csv)), tower_dir)
     return True
 
 
 def run_weather_snapshot(spark: SparkSession, tower_dir: str, replies: DataFrame, snapshot_dir: str,
                          run_time: str, k: int = 100, seed: int = 0) -> bool:
-    """Hourly snapshot for up to k sampled towers; does nothing when the
-    tower file is missing."""
+    """Hourly snapshot for up to k sampled towers; does nothing when no tower
+    file has been published."""
     prepare(spark)
-    if not path_exists(spark, tower_dir):
+    if latest_version(spark, tower_dir) is None:
         return False
-    tower_file = spark.read.option("header", True).option("inferSchema", False).csv(tower_dir).select(
+    tower_file = read_latest_csv(spark, tower_dir).select(
         F.col("tower_id").cast("long"), "operator", F.col("lat").cast("double"), F.col("lon").cast("double"))
-    replace_csv(weather.weather_snapshot(tower_file, replies, run_time, k, seed), snapshot_dir)
+    publish_csv(weather.weather_snapshot(tower_file, replies, run_time, k, seed), snapshot_dir)
     return True
 
 

@@ -76,6 +76,7 @@ def regional_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming feed of tower alerts and regional outages, published as JSON records and read back typed."""
     feed = jobs.feed_stream(_routed_stream(spark, data_dir))
     return _json_topic_job(spark, "regional_alert_feed", feed, FEED_COLUMNS)
 
@@ -116,12 +117,14 @@ def enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming enrichment writing every enriched alert to the enriched serving table."""
     _, _, table = _enrichment_run(spark, data_dir, "serve_enriched_alerts", serve=True)
     return table.read(spark).select("id", "tower_id", "operator", "area", "alert_type", "weather_impact",
                                     "conclusion", "rain", "wind_speed", "cloud_cover", "created_at")
 
 
 def serve_realtime_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming feed writing every alert to the realtime serving table."""
     base = run_dir(spark, "serve_realtime_alerts")
     table = FileServingTable(f"{base}/realtime_alerts_table")
     feed = jobs.feed_stream(_routed_stream(spark, data_dir))
@@ -132,34 +135,41 @@ def serve_realtime_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming archive of valid readings, partitioned by event date, one commit per micro-batch."""
     base = run_dir(spark, "archive_valid_events")
     jobs.run_to_end(jobs.start_archive(_routed_stream(spark, data_dir), f"{base}/archive", f"{base}/rejects",
                                        f"{base}/checkpoint", available_now=True))
     return spark.read.parquet(f"{base}/archive").select(
         "tower_id", "operator", "radio", "lat", "lon", "area", "ts", "signal_strength", "latency_ms",
-        "connected_users", "call_drop_rate", "is_peak_hour", "is_anomaly", "event_date", "batch_id")
+        "connected_users", "call_drop_rate", "is_peak_hour", "is_anomaly", "event_date",
+        F.col("batch_id").cast("long").alias("batch_id"))
 
 
 def stream_alert_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live alert counts per 1-minute window and alert type."""
     return _parquet_job(spark, "stream_alert_counts_per_minute",
                         monitors.alert_counts_per_minute(_routed_stream(spark, data_dir)))
 
 
 def stream_approx_distinct_towers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live estimate of distinct reporting towers per operator and 10-minute window."""
     return _parquet_job(spark, "stream_approx_distinct_towers",
                         monitors.approx_distinct_towers(_routed_stream(spark, data_dir)))
 
 
 def stream_dead_letter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live share of telemetry failing validation per 10-minute window."""
     return _parquet_job(spark, "stream_dead_letter_rate", monitors.dead_letter_rate(_routed_stream(spark, data_dir)))
 
 
 def stream_sliding_area_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live 10-minute signal level per area and operator, sliding every 5 minutes."""
     return _parquet_job(spark, "stream_sliding_area_signal",
                         monitors.sliding_area_signal(_routed_stream(spark, data_dir)))
 
 
 def stream_tower_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live activity sessions per tower (readings less than 15 minutes apart)."""
     return _parquet_job(spark, "stream_tower_sessions", monitors.tower_sessions(_routed_stream(spark, data_dir)))
 
 

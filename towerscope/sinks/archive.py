@@ -1,9 +1,10 @@
 """The event archive: valid telemetry partitioned by event date.
 
-Each micro-batch is one commit, identified by its batch id.  Rows are
-written with dynamic partition overwrite into ``event_date=D/batch_id=N``,
-so replaying batch N after a restart replaces exactly its own files; a
-date-filtered read prunes to the requested date folders.
+Each micro-batch is one commit, identified by its batch id.  Rows land in
+``event_date=D/batch_id=N`` folders that are staged and then renamed into
+place, each at most once, so replaying batch N after a restart adds nothing
+and nothing is ever deleted; a date-filtered read prunes to the requested
+date folders.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from towerscope.sinks.publish import commit_batch, commit_partitioned
+
 ARCHIVE_EVENT_COLUMNS = [
     "tower_id", "operator", "radio", "lat", "lon", "area", "ts", "signal_strength", "latency_ms",
     "connected_users", "call_drop_rate", "is_peak_hour", "is_anomaly",
@@ -28,16 +31,9 @@ def archive_rows(valid: DataFrame) -> DataFrame:
 def write_archive_batch(valid_batch: DataFrame, batch_id: int, archive_dir: str, rejects_dir: str) -> None:
     """Commit one micro-batch of valid readings; rows without a tower id,
     which the archive requires, are set aside under ``rejects_dir``."""
-    rows = archive_rows(valid_batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    (
-        rows.where(F.col("tower_id").isNotNull())
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date", "batch_id").parquet(archive_dir)
-    )
-    (
-        valid_batch.where(F.col("tower_id").isNull())
-        .write.mode("overwrite").parquet(f"{rejects_dir.rstrip('/')}/batch_id={batch_id}")
-    )
+    rows = archive_rows(valid_batch)
+    commit_partitioned(rows.where(F.col("tower_id").isNotNull()), archive_dir, "event_date", batch_id)
+    commit_batch(valid_batch.where(F.col("tower_id").isNull()), rejects_dir, batch_id)
 
 
 def create_archive_table(spark, table: str) -> None:

@@ -2,7 +2,7 @@
 
 Rows get a positive unique ``id``, the write time ``created_at`` and the
 ``batch_id`` of the micro-batch that wrote them.  The file-backed table
-keeps each batch in its own folder and replaces it on replay (exactly once);
+keeps each batch in its own folder, written at most once (exactly once);
 the JDBC writer appends, for databases reached over a driver jar.
 """
 
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from towerscope.sinks.publish import commit_batch
+
 # id layout: (batch_id + 1) << 37 | task partition << 25 | row within partition.
 _PARTITION_BITS = 12
 _ROW_BITS = 25
@@ -60,14 +62,15 @@ def enriched_alert_rows(enriched: DataFrame) -> DataFrame:
 
 
 class FileServingTable:
-    """A serving table stored as Parquet, one folder per batch."""
+    """A serving table stored as Parquet, one folder per batch; a replayed
+    batch finds its folder committed and writes nothing."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         keyed = with_serving_keys(rows, batch_id).drop("batch_id")
-        keyed.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        commit_batch(keyed, self.path, batch_id)
 
     def read(self, spark) -> DataFrame:
         return spark.read.parquet(self.path).drop("batch_id")

@@ -13,6 +13,7 @@ from towerscope.sources.tables import read_table
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored event archive as a batch DataFrame."""
     return read_table(spark, data_dir, "event_archive")
 
 
@@ -22,6 +23,7 @@ def as_of_commit(archive: DataFrame, commit_id: int) -> DataFrame:
 
 
 def with_event_time(archive: DataFrame) -> DataFrame:
+    """Add ``event_time``, the archive's ``ts`` text read as ISO 8601."""
     return archive.withColumn("event_time", iso_timestamp(F.col("ts")))
 
 

@@ -30,10 +30,12 @@ READING_NAMES = [r[0] for r in READINGS]
 
 
 def read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored weather replies as a batch DataFrame."""
     return read_table(spark, data_dir, "weather_replies")
 
 
 def current_object(body: Column) -> Column:
+    """The reply body's ``current`` object, every reading as text."""
     return F.from_json(body, REPLY_BODY, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}).getField("current")
 
 

@@ -21,6 +21,7 @@ from towerscope.operators.weather import enrich_alerts
 from towerscope.schemas import TOWER_ALERT_COLUMNS
 from towerscope.sinks import archive as archive_sink
 from towerscope.sinks import serving
+from towerscope.sinks.publish import commit_batch
 
 log = logging.getLogger(__name__)
 
@@ -131,7 +132,7 @@ def start_enrichment(alerts: DataFrame, replies: DataFrame, out_dir: str, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         enriched = enrich_alerts(batch, replies).persist()
         try:
-            _json_records(enriched, enriched_cols).write.mode("overwrite").text(f"{out_dir}/batch_id={batch_id}")
+            commit_batch(_json_records(enriched, enriched_cols), out_dir, batch_id, "text")
             if serving_table is not None:
                 rows, skipped = storable_rows(serving.enriched_alert_rows(enriched))
                 if skipped:

@@ -16,6 +16,7 @@ from towerscope.functions import rules
 from towerscope.operators import quality
 from towerscope.schemas import DECODED_COLUMNS
 from towerscope.sinks.files import write_batch_folder
+from towerscope.sinks.publish import commit_partitioned
 
 DISORDER = rules.WATERMARK_DELAY
 
@@ -112,7 +113,8 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
                 horizon_hours: int = DEDUP_HORIZON_HOURS) -> None:
     """Deduplicate one micro-batch against the keys kept in the last hour of
     publish time.  Keys are stored by publish hour, so only the folders
-    within the horizon are read; batch folders make a replay idempotent."""
+    within the horizon are read; batch folders are committed at most once,
+    so a replay adds nothing."""
     best = least_copies(batch).persist()
     try:
         start = best.agg(F.min("published_at")).first()[0]
@@ -131,7 +133,6 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
         keys = spark.read.parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}").select(
             "tower_id", "event_time", F.date_trunc("hour", "published_at").alias("pub_hour"),
             F.lit(batch_id).cast("long").alias("batch_id"))
-        keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("pub_hour", "batch_id").parquet(keys_dir)
+        commit_partitioned(keys, keys_dir, "pub_hour", batch_id)
     finally:
         best.unpersist()
