@@ -139,3 +139,61 @@ def outage_episodes(outages: DataFrame) -> DataFrame:
         )
         .drop("_episode")
     )
+
+
+RECOVERY_HORIZON_HOURS = 6
+
+
+def outage_recovery(valid: DataFrame, horizon_hours: int = RECOVERY_HORIZON_HOURS) -> DataFrame:
+    """For each outage episode, when its towers sent a healthy reading again.
+
+    A tower recovers at its first valid reading at or after the episode end
+    that does not count toward an outage, within ``horizon_hours``.  One row
+    per episode: its towers, how many recovered, the last recovery and the
+    minutes from episode end until every tower had recovered (null when some
+    tower did not recover within the horizon).
+
+    Each member tower is expanded to the few hour buckets of its horizon and
+    met with healthy readings by equality on (tower, hour), so no reading is
+    paired with more than the episodes that need that hour of that tower.
+    """
+    key = ["area", "operator"]
+    episodes = outage_episodes(regional_outages(valid))
+    members = outage_tower_members(valid).select(*key, "window_start", "tower_id")
+    ep = episodes.alias("e")
+    m = members.alias("m")
+    cond = [F.col(f"e.{k}").eqNullSafe(F.col(f"m.{k}")) for k in key] + [
+        F.col("m.window_start") >= F.col("e.episode_start"), F.col("m.window_start") < F.col("e.episode_end")]
+    towers = (
+        ep.join(m, cond, "inner")
+        .select(*[F.col(f"e.{k}").alias(k) for k in key], "e.episode_start", "e.episode_end", "m.tower_id")
+        .distinct()
+    )
+    horizon = F.expr(f"INTERVAL {horizon_hours} HOURS")
+    hours = towers.withColumn(
+        "_hour", F.explode(F.sequence(F.date_trunc("hour", "episode_end"),
+                                      F.date_trunc("hour", F.col("episode_end") + horizon), F.expr("INTERVAL 1 HOUR"))))
+    healthy = (
+        valid.where(F.col("tower_id").isNotNull() & F.col("event_time").isNotNull() & ~rules.counts_toward_outage())
+        .select("tower_id", "event_time", F.date_trunc("hour", "event_time").alias("_hour"))
+    )
+    needed = hours.select("tower_id", "_hour").distinct()
+    candidates = healthy.join(needed, ["tower_id", "_hour"], "left_semi")
+    first = (
+        hours.join(candidates, ["tower_id", "_hour"], "inner")
+        .where((F.col("event_time") >= F.col("episode_end")) & (F.col("event_time") < F.col("episode_end") + horizon))
+        .groupBy(*key, "episode_start", "episode_end", "tower_id")
+        .agg(F.min("event_time").alias("_recovered_at"))
+    )
+    per_tower = towers.alias("t").join(
+        first.alias("f"),
+        [F.col(f"t.{c}").eqNullSafe(F.col(f"f.{c}")) for c in [*key, "episode_start", "episode_end", "tower_id"]],
+        "left",
+    ).select("t.*", "f._recovered_at")
+    out = per_tower.groupBy(*key, "episode_start", "episode_end").agg(
+        F.count(F.lit(1)).alias("towers"),
+        F.count("_recovered_at").alias("recovered_towers"),
+        F.max("_recovered_at").alias("last_recovery"),
+    )
+    minutes = (F.unix_micros("last_recovery") - F.unix_micros("episode_end")).cast("double") / 6e7
+    return out.withColumn("recovery_minutes", F.when(F.col("recovered_towers") == F.col("towers"), minutes))

@@ -415,3 +415,13 @@ def operator_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     from towerscope.operators.scorecards import operator_daily_scorecard as build
 
     return build(inputs.routed(spark, data_dir), inputs.replies(spark, data_dir))
+
+
+def outage_recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outage episode: affected towers, how many sent a healthy reading
+    within six hours of its end, and the minutes until all of them had."""
+    # Episodes, members and healthy readings all come from the valid readings.
+    valid = inputs.valid(spark, data_dir).select(
+        "tower_id", "operator", "area", "event_time", "signal_strength", "call_drop_rate", "latency_ms"
+    ).checkpoint(eager=True)
+    return outages.outage_recovery(valid)
