@@ -10,7 +10,6 @@ default one calls a public current-weather HTTP endpoint.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import time
 import urllib.request
 from collections.abc import Callable
