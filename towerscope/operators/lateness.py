@@ -3,12 +3,15 @@ readings an event-time watermark would leave out of outage windows."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql import types as T
 
 from towerscope.functions import rules
 from towerscope.operators.selection import quantile_ranks, value_at_rank
+from towerscope.tasks import ship_by_value
 
 ALLOWED_DISORDER_SECONDS = 10
 
@@ -35,31 +38,83 @@ def publish_delay_profile(decoded: DataFrame) -> DataFrame:
         *keys, "records", "min_delay", "p50_delay", "p99_delay", "max_delay", "over_10s")
 
 
+_AUDIT_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("tower_id", T.LongType()), T.StructField("area", T.LongType()),
+    T.StructField("operator", T.StringType()), T.StructField("event_time", T.TimestampType()),
+    T.StructField("published_at", T.TimestampType()), T.StructField("signal_strength", T.DoubleType()),
+    T.StructField("call_drop_rate", T.DoubleType()), T.StructField("_pid", T.IntegerType()),
+    T.StructField("_max_before", T.TimestampType()),
+])
+
+
+_NONE = np.iinfo(np.int64).min
+
+
+def _running_max_before(carries: dict):
+    """Greatest event time among earlier rows of the publish order: the
+    carry of earlier partitions, then a running maximum inside the
+    partition (rows arrive sorted; Arrow batches are chained).  Times are
+    handled as integer microseconds; a missing time is the smallest value."""
+    cols = [f.name for f in _AUDIT_SCHEMA.fields]
+
+    def run(batches):
+        current = None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            if current is None:
+                carry = carries.get(int(pdf["_pid"].iloc[0]))
+                current = _NONE if carry is None else int(np.datetime64(carry, "us").astype(np.int64))
+            times = pdf["event_time"].to_numpy(dtype="datetime64[us]").astype(np.int64)
+            running = np.maximum.accumulate(times)
+            before = np.empty_like(running)
+            before[0] = current
+            before[1:] = running[:-1]
+            before = np.maximum(before, current)
+            current = max(current, int(running[-1]))
+            out = before.astype("datetime64[us]")
+            out[before == _NONE] = np.datetime64("NaT")
+            yield pdf.assign(_max_before=pd.Series(out, index=pdf.index))[cols]
+
+    return run
+
+
 def late_reading_audit(routed: DataFrame, window: str = rules.OUTAGE_WINDOW,
-                       delay_seconds: int = ALLOWED_DISORDER_SECONDS, bucket: str = "minute") -> DataFrame:
+                       delay_seconds: int = ALLOWED_DISORDER_SECONDS, partitions: int | None = None) -> DataFrame:
     """Valid readings whose outage window had already closed when they arrived.
 
     The watermark seen by a reading is the greatest event time among valid
     readings published strictly before it (order: published_at, partition,
-    offset) minus the allowed disorder.  That running maximum is computed in
-    two levels: within each publish-time bucket by an ordered window, and
-    across buckets over one summary row per bucket, so no task orders more
-    than one bucket of the stream.
+    offset) minus the allowed disorder.  That running maximum is a
+    distributed prefix scan: rows are range-partitioned by the publish order
+    (Spark samples the keys, so a burst of records in one minute is spread
+    over many tasks), each partition's maximum is gathered (one value per
+    partition), and each task continues from the maximum of the partitions
+    before it.
     """
-    valid = routed.where(F.col("route") == rules.ROUTE_VALID)
-    rows = valid.withColumn("_pb", F.date_trunc(bucket, "published_at"))
-    inside = Window.partitionBy("_pb").orderBy("published_at", "partition", "offset") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_max_before", F.max("event_time").over(inside))
-    per_bucket = valid.groupBy(F.date_trunc(bucket, "published_at").alias("_pb")) \
-        .agg(F.max("event_time").alias("_bucket_max"))
-    earlier = Window.orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.withColumn("_carry", F.max("_bucket_max").over(earlier)).select("_pb", "_carry")
+    spark = routed.sparkSession
+    n = partitions or max(2, spark.sparkContext.defaultParallelism * 2)
+    order = ["published_at", "partition", "offset"]
+    valid = routed.where(F.col("route") == rules.ROUTE_VALID).select(
+        "partition", "offset", "tower_id", "area", "operator", "event_time", "published_at",
+        "signal_strength", "call_drop_rate")
+    # Range partitions and their order are materialised once, so both passes
+    # see the same partitions.
+    ranged = valid.repartitionByRange(n, *order).sortWithinPartitions(*order) \
+        .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    maxima = {r["_pid"]: r["m"] for r in ranged.groupBy("_pid").agg(F.max("event_time").alias("m")).collect()}
+    carries, best = {}, None
+    for pid in range(n):
+        carries[pid] = best
+        m = maxima.get(pid)
+        if m is not None and (best is None or m > best):
+            best = m
+    scanned = ranged.mapInPandas(_running_max_before(carries), _AUDIT_SCHEMA)
     w = F.window("event_time", window)
-    mark = F.greatest(F.col("_carry"), F.col("_max_before")) - F.expr(f"INTERVAL {delay_seconds} SECONDS")
+    mark = F.col("_max_before") - F.expr(f"INTERVAL {delay_seconds} SECONDS")
     return (
-        rows.join(carried, "_pb", "left")
-        .where(F.col("event_time").isNotNull())
+        scanned.where(F.col("event_time").isNotNull())
         .withColumn("watermark", mark)
         .withColumn("_w", w)
         .where(F.col("_w.end") <= F.col("watermark"))
@@ -67,3 +122,6 @@ def late_reading_audit(routed: DataFrame, window: str = rules.OUTAGE_WINDOW,
                 F.col("_w.start").alias("window_start"), "watermark",
                 rules.counts_toward_outage().alias("counts_toward_outage"))
     )
+
+
+ship_by_value(__name__)
