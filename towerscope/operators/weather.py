@@ -7,7 +7,8 @@ Spark has none, so it is built from equi-joins on (location, hour bucket):
 * for each location and hour that has alerts, the replies requested in that
   hour are gathered into a short sorted list (bounded by the request rate,
   not by telemetry volume), and the latest reply before the hour is carried
-  forward by a window over that location's replies;
+  forward within each (location, day) and across days through one summary
+  row per day;
 * each alert then meets exactly one lookup row and picks the last list entry
   requested at or before its event time.
 
@@ -77,24 +78,38 @@ def asof_reply_lookup(keys: DataFrame, parsed: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list(_reply_struct())).alias("_inside"))
     )
 
-    # Carry forward the latest reply strictly before each needed hour.  Key
-    # rows sort before replies of the same instant, so a reply at the hour's
-    # first microsecond belongs to that hour's own list.
+    # Carry forward the latest reply strictly before each needed hour, in two
+    # levels so no task orders more than one day of one site: within each
+    # (site, day) by an ordered window, and from earlier days through one
+    # summary row per (site, day).  Key rows sort before replies of the same
+    # instant, so a reply at the hour's first microsecond belongs to that
+    # hour's own list.
+    site_replies = replies.join(keys.select(*LOCATION).distinct(), LOCATION, "left_semi") \
+        .withColumn("_day", F.date_trunc("day", "requested_at"))
     timeline = (
-        replies.join(keys.select(*LOCATION).distinct(), LOCATION, "left_semi")
-        .select(*LOCATION, F.col("requested_at").alias("_t"), F.lit(1).alias("_kind"),
-                _reply_struct().alias("_reply"))
+        site_replies.select(*LOCATION, "_day", F.col("requested_at").alias("_t"), F.lit(1).alias("_kind"),
+                            _reply_struct().alias("_reply"))
         .unionByName(
-            keys.select(*LOCATION, F.col("_bucket").alias("_t"), F.lit(0).alias("_kind"),
-                        F.lit(None).cast(_reply_schema(parsed)).alias("_reply"))
+            keys.select(*LOCATION, F.date_trunc("day", "_bucket").alias("_day"), F.col("_bucket").alias("_t"),
+                        F.lit(0).alias("_kind"), F.lit(None).cast(_reply_schema(parsed)).alias("_reply"))
         )
     )
-    before = Window.partitionBy(*LOCATION).orderBy("_t", "_kind", "_reply.request_id") \
+    within_day = Window.partitionBy(*LOCATION, "_day").orderBy("_t", "_kind", "_reply.request_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    day_last = site_replies.groupBy(*LOCATION, "_day").agg(
+        F.max_by(_reply_struct(), F.struct("requested_at", "request_id")).alias("_last"))
+    key_days = keys.select(*LOCATION, F.date_trunc("day", "_bucket").alias("_day")).distinct()
+    # Days with keys but no replies still need the carry from earlier days.
+    day_rows = key_days.join(day_last.select(*LOCATION, "_day", "_last"), [*LOCATION, "_day"], "full")
+    before_day = Window.partitionBy(*LOCATION).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    prior = day_rows.withColumn("_prior", F.last("_last", ignorenulls=True).over(before_day)) \
+        .select(*LOCATION, "_day", "_prior")
     carried = (
-        timeline.withColumn("_carry", F.last("_reply", ignorenulls=True).over(before))
+        timeline.withColumn("_same_day", F.last("_reply", ignorenulls=True).over(within_day))
         .where(F.col("_kind") == 0)
-        .select(*LOCATION, F.col("_t").alias("_bucket"), "_carry")
+        .join(prior, [*LOCATION, "_day"], "left")
+        .select(*LOCATION, F.col("_t").alias("_bucket"),
+                F.coalesce(F.col("_same_day"), F.col("_prior")).alias("_carry"))
     )
 
     lookup = keys.join(carried, [*LOCATION, "_bucket"], "left").join(in_bucket, [*LOCATION, "_bucket"], "left")
