@@ -37,3 +37,20 @@ def test_snapshot_job_skips_missing_towers(spark, sf0001, tmp_path):
     replies = spark.read.parquet(f"{sf0001}/weather_replies.parquet")
     assert not inventory_jobs.run_weather_snapshot(spark, str(tmp_path / "none"), replies, str(tmp_path / "snap"),
                                                    "2026-03-02 12:00:00")
+
+
+def test_merge_job_publishes_only_changes(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from towerscope.sinks.publish import latest_version, read_latest
+
+    dim = str(tmp_path / "cells")
+    first = spark.createDataFrame(ROWS, RAW_CELL)
+    assert inventory_jobs.run_merge_cell_versions(spark, first, dim)
+    assert not inventory_jobs.run_merge_cell_versions(spark, first, dim)
+    assert latest_version(spark, dim).endswith("version=1")
+    newer = first.where(F.col("cell") == 1).withColumn("updated", F.lit(99).cast("long")).withColumn("lat", F.lit(30.9))
+    assert inventory_jobs.run_merge_cell_versions(spark, newer, dim)
+    stored = read_latest(spark, dim)
+    assert stored.count() == 4
+    assert stored.where(F.col("cell") == 1).first()["lat"] == 30.9

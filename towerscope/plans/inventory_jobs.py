@@ -70,3 +70,22 @@ def rebuild_marts(spark: SparkSession, tower_file: DataFrame, database: str | No
     for name, df in built.items():
         df.write.mode("overwrite").format("parquet").saveAsTable(f"{prefix}{name}")
     return [f"{prefix}{n}" for n in built]
+
+
+def run_merge_cell_versions(spark: SparkSession, export: DataFrame, dimension_dir: str) -> bool:
+    """Merge an export into the stored cell dimension (newest version of each
+    cell key).  A new version of the dimension is published only when the
+    merge changes it, so rerunning with the same input leaves it as it is.
+    Returns whether a new version was published."""
+    from towerscope.schemas import RAW_CELL
+    from towerscope.sinks.publish import publish_version, read_latest
+
+    prepare(spark)
+    stored = read_latest(spark, dimension_dir, "parquet", schema=RAW_CELL)
+    merged = towers.merge_cell_versions(stored, export)
+    if stored is not None:
+        changed = merged.exceptAll(stored).limit(1).count() + stored.exceptAll(merged).limit(1).count()
+        if changed == 0:
+            return False
+    publish_version(merged, dimension_dir, "parquet")
+    return True
