@@ -150,16 +150,19 @@ def located_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
-def enrich_alerts(alerts: DataFrame, replies: DataFrame) -> DataFrame:
+def enrich_alerts(alerts: DataFrame, replies: DataFrame, materialise: bool = True) -> DataFrame:
     """Weather, impact and conclusion for each located alert (enriched_alerts).
 
     Replies are restricted to the alerts' locations before their bodies are
     parsed, so a micro-batch parses only the replies it can use.  The alerts
     feed the location keys, the lookup and the final join; they are
     materialised once in the shared checkpoint folder rather than derived
-    from the raw records for each use.
+    from the raw records for each use.  A streaming micro-batch, which its
+    caller keeps in memory for the batch, passes ``materialise=False``.
     """
-    located = located_alerts(alerts).select(*TOWER_ALERT_COLUMNS).checkpoint(eager=True)
+    located = located_alerts(alerts).select(*TOWER_ALERT_COLUMNS)
+    if materialise:
+        located = located.checkpoint(eager=True)
     sites = located.select(*LOCATION).distinct()
     parsed = parse_replies(replies.join(sites, LOCATION, "left_semi"))
     with_weather = attach_weather_asof(located, parsed)

@@ -130,7 +130,10 @@ def start_enrichment(alerts: DataFrame, replies: DataFrame, out_dir: str, checkp
     enriched_cols = TOWER_ALERT_COLUMNS + ["weather", "conclusion"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        enriched = enrich_alerts(batch, replies).persist()
+        # The micro-batch is read several times (keys, lookup, join): keep it
+        # for the batch only; a lost executor recomputes it from the source.
+        batch = batch.persist()
+        enriched = enrich_alerts(batch, replies, materialise=False).persist()
         try:
             commit_batch(_json_records(enriched, enriched_cols), out_dir, batch_id, "text")
             if serving_table is not None:
@@ -140,6 +143,7 @@ def start_enrichment(alerts: DataFrame, replies: DataFrame, out_dir: str, checkp
                 serving_table.append_batch(rows, batch_id)
         finally:
             enriched.unpersist()
+            batch.unpersist()
 
     writer = alerts.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
