@@ -171,3 +171,42 @@ def merge_cell_versions(existing: DataFrame | None, incoming: DataFrame) -> Data
         return newest_cell_versions(incoming)
     both = existing.select(*RAW_CELL_COLUMNS).unionByName(incoming.select(*RAW_CELL_COLUMNS))
     return newest_cell_versions(both)
+
+
+EARTH_RADIUS_M = 6371000.0
+
+
+def _haversine_m(lat1, lon1, lat2, lon2):
+    """Great-circle distance in metres between two positions in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat = p2 - p1
+    dlon = F.radians(lon2) - F.radians(lon1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(a))
+
+
+def cell_position_changes(raw: DataFrame) -> DataFrame:
+    """Cells whose newest export version differs in time from an earlier one:
+    the newest and the previous version (the newest among rows updated
+    before it, with the same tie order as the merge), how far the position
+    moved in metres and how the coverage range changed.
+
+    Both versions come from map-side combinable ``max_by`` aggregates; the
+    only join meets one newest row per key.
+    """
+    newest = newest_cell_versions(raw)
+    n = newest.select(*[F.col(c).alias(f"_n_{c}") for c in RAW_CELL_COLUMNS])
+    cond = [F.col(k).eqNullSafe(F.col(f"_n_{k}")) for k in CELL_KEY]
+    earlier = raw.join(n, cond, "inner").where(F.col("updated") < F.col("_n_updated")).select(*RAW_CELL_COLUMNS)
+    previous = newest_cell_versions(earlier).select(*[F.col(c).alias(f"_p_{c}") for c in RAW_CELL_COLUMNS])
+    cond2 = [F.col(f"_n_{k}").eqNullSafe(F.col(f"_p_{k}")) for k in CELL_KEY]
+    both = n.join(previous, cond2, "inner")
+    return both.select(
+        *[F.col(f"_n_{k}").alias(k) for k in CELL_KEY],
+        F.col("_p_updated").alias("previous_updated"), F.col("_n_updated").alias("updated"),
+        F.col("_p_lat").alias("previous_lat"), F.col("_p_lon").alias("previous_lon"),
+        F.col("_n_lat").alias("lat"), F.col("_n_lon").alias("lon"),
+        _haversine_m(F.col("_p_lat"), F.col("_p_lon"), F.col("_n_lat"), F.col("_n_lon")).alias("moved_m"),
+        F.col("_p_range").alias("previous_range"), F.col("_n_range").alias("range"),
+        (F.col("_n_range") - F.col("_p_range")).alias("range_change"),
+    )

@@ -124,10 +124,13 @@ def _reply_schema(parsed: DataFrame) -> T.StructType:
     return parsed.select(_reply_struct().alias("r")).schema["r"].dataType
 
 
-def attach_weather_asof(events: DataFrame, parsed: DataFrame, time_col: str = "event_time") -> DataFrame:
+def attach_weather_asof(events: DataFrame, parsed: DataFrame, time_col: str = "event_time",
+                        with_reply: bool = False) -> DataFrame:
     """Add the four readings of the latest reply for the event's exact lat/lon
     requested at or before its time (ties: larger request_id).  Readings are
-    null when the time is null, no reply qualifies or the reply failed."""
+    null when the time is null, no reply qualifies or the reply failed.
+    ``with_reply`` also adds the chosen reply's ``reply_requested_at`` and
+    ``reply_status`` (whatever its status)."""
     keyed = events.withColumn("_bucket", F.date_trunc("hour", F.col(time_col)))
     keys = (
         keyed.where(F.col("_bucket").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
@@ -139,7 +142,9 @@ def attach_weather_asof(events: DataFrame, parsed: DataFrame, time_col: str = "e
     chosen = F.try_element_at(F.filter(F.col("_candidates"), lambda r: r["requested_at"] <= t), F.lit(-1))
     ok = F.coalesce(chosen.getField("status") == 200, F.lit(False))
     readings = [F.when(ok, chosen.getField(n)).alias(n) for n in READING_NAMES]
-    return joined.select(*[F.col(c) for c in events.columns], *readings)
+    extra = [chosen.getField("requested_at").alias("reply_requested_at"),
+             chosen.getField("status").alias("reply_status")] if with_reply else []
+    return joined.select(*[F.col(c) for c in events.columns], *readings, *extra)
 
 
 def located_alerts(alerts: DataFrame) -> DataFrame:
@@ -249,3 +254,25 @@ def weather_impact_by_area(enriched: DataFrame) -> DataFrame:
         "area", "operator", rules.utc_date("event_time").alias("day"),
         F.col("weather.weather_impact").alias("weather_impact"),
     ).agg(F.count(F.lit(1)).alias("alerts"), F.countDistinct("tower_id").alias("towers"))
+
+
+STALE_AFTER_MINUTES = 240.0
+
+
+def weather_reply_staleness(alerts: DataFrame, replies: DataFrame,
+                            stale_after_minutes: float = STALE_AFTER_MINUTES) -> DataFrame:
+    """For each located tower alert, the age of the weather reply its
+    attribution rests on: the latest reply for its location at or before its
+    event time (any status).  ``stale`` marks alerts without a usable reply
+    or with one older than ``stale_after_minutes``."""
+    located = located_alerts(alerts).select(*TOWER_ALERT_COLUMNS).checkpoint(eager=True)
+    sites = located.select(*LOCATION).distinct()
+    parsed = parse_replies(replies.join(sites, LOCATION, "left_semi"))
+    joined = attach_weather_asof(located, parsed, with_reply=True)
+    age = (F.unix_micros("event_time") - F.unix_micros("reply_requested_at")).cast("double") / 6e7
+    impact = rules.weather_impact("rain", "wind_speed", "cloud_cover")
+    return joined.select(
+        "partition", "offset", "tower_id", "operator", "area", "event_time", "reply_requested_at", "reply_status",
+        age.alias("staleness_minutes"), impact.alias("weather_impact"),
+        (~F.coalesce(F.col("reply_status") == 200, F.lit(False)) | (age > stale_after_minutes)).alias("stale"),
+    )

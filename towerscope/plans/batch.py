@@ -424,3 +424,15 @@ def outage_recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:
         "tower_id", "operator", "area", "event_time", "signal_strength", "call_drop_rate", "latency_ms"
     ).checkpoint(eager=True)
     return outages.outage_recovery(valid)
+
+
+def weather_reply_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per located tower alert, the age of the weather reply behind its
+    attribution, and whether it is stale or failed."""
+    return weather.weather_reply_staleness(inputs.alerts(spark, data_dir), inputs.replies(spark, data_dir))
+
+
+def cell_position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells whose newest export version moved or changed range against the
+    previous version."""
+    return towers.cell_position_changes(inputs.raw_cells(spark, data_dir))
