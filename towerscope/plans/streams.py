@@ -230,12 +230,22 @@ def live_telemetry_flow(spark: SparkSession, data_dir: str, base: str | None = N
 
 
 def alert_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map layer of the dashboard, read from the serving tables the live
-    path writes."""
+    """Map layer of the dashboard, read from the two serving tables that the
+    live path's serving streams write."""
     from towerscope.operators.dashboard import alert_map as build_map
 
     base = run_dir(spark, "alert_map")
-    live_telemetry_flow(spark, data_dir, base).collect()
-    realtime = FileServingTable(f"{base}/serving/realtime_alerts").read(spark)
-    enriched = FileServingTable(f"{base}/serving/enriched_alerts").read(spark)
-    return build_map(realtime, enriched)
+    jobs.run_to_end(jobs.start_quality_routing(read_messages_stream(spark, data_dir), f"{base}/routes",
+                                               f"{base}/checkpoints/quality", available_now=True))
+    routed = jobs.read_routed_stream(spark, f"{base}/routes")
+    realtime = FileServingTable(f"{base}/serving/realtime_alerts")
+    enriched = FileServingTable(f"{base}/serving/enriched_alerts")
+    started = [
+        jobs.start_serving(jobs.feed_stream(routed), realtime, f"{base}/checkpoints/serving", available_now=True),
+        jobs.start_enrichment(jobs.tower_alert_stream(routed), read_replies(spark, data_dir),
+                              f"{base}/topics/enriched_alerts", f"{base}/checkpoints/enrichment", enriched,
+                              available_now=True),
+    ]
+    for q in started:
+        jobs.run_to_end(q)
+    return build_map(realtime.read(spark), enriched.read(spark))
