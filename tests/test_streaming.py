@@ -133,3 +133,19 @@ def test_encoded_alerts_decode_back(spark, sf0001):
     keys = json.loads(encoded.where(F.col("value").contains("REGIONAL_OUTAGE")).first()["value"]).keys() \
         if encoded.where(F.col("value").contains("REGIONAL_OUTAGE")).count() else ALERT_JSON_KEYS
     assert list(keys) == ALERT_JSON_KEYS
+
+
+def test_daily_summary_reads_only_requested_dates(spark, sf0001):
+    from towerscope.operators.archive import archive_daily_summary
+    from towerscope.sinks.archive import write_archive_batch
+
+    base = run_dir(spark, "test_pruning")
+    write_archive_batch(inputs.valid(spark, sf0001), 0, f"{base}/archive", f"{base}/rejects")
+    stored = spark.read.parquet(f"{base}/archive")
+    summary = archive_daily_summary(stored, "2026-03-02", "2026-03-02")
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "FileScan" in line or "Scan parquet" in line]
+    assert scan and all("PartitionFilters: [" in line and "event_date" in line.split("PartitionFilters: [")[1]
+                        for line in scan)
+    days = {r["event_date"] for r in summary.collect()}
+    assert days <= {dt.date(2026, 3, 2)}

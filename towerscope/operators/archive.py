@@ -32,6 +32,9 @@ def archive_daily_summary(archive: DataFrame, start_date=None, end_date=None) ->
     df = archive
     if "event_date" not in df.columns:
         df = with_event_time(df).withColumn("event_date", F.to_date("event_time")).drop("event_time")
+    if "firmware" not in df.columns:
+        # Archives written before the firmware column existed read null there.
+        df = df.withColumn("firmware", F.lit(None).cast("string"))
     if start_date is not None:
         df = df.where(F.col("event_date") >= F.lit(start_date).cast("date"))
     if end_date is not None:
