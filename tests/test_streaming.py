@@ -149,3 +149,19 @@ def test_daily_summary_reads_only_requested_dates(spark, sf0001):
                         for line in scan)
     days = {r["event_date"] for r in summary.collect()}
     assert days <= {dt.date(2026, 3, 2)}
+
+
+def test_archive_as_of_batch(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from towerscope.sinks.archive import write_archive_batch
+    from towerscope.sources.archive import as_of_commit
+
+    base = run_dir(spark, "test_as_of")
+    valid = inputs.valid(spark, sf0001)
+    first, second = valid.where(F.col("offset") % 2 == 0), valid.where(F.col("offset") % 2 == 1)
+    write_archive_batch(first, 0, f"{base}/archive", f"{base}/rejects")
+    write_archive_batch(second, 1, f"{base}/archive", f"{base}/rejects")
+    stored = spark.read.parquet(f"{base}/archive")
+    assert as_of_commit(stored, 0, "batch_id").count() == first.where(F.col("tower_id").isNotNull()).count()
+    assert as_of_commit(stored, 1, "batch_id").count() == valid.where(F.col("tower_id").isNotNull()).count()

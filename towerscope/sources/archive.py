@@ -17,9 +17,11 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "event_archive")
 
 
-def as_of_commit(archive: DataFrame, commit_id: int) -> DataFrame:
-    """Rows written by commits up to and including ``commit_id``."""
-    return archive.where(F.col("commit_id") <= F.lit(commit_id))
+def as_of_commit(archive: DataFrame, commit_id: int, column: str = "commit_id") -> DataFrame:
+    """Rows written by commits up to and including ``commit_id``.  Archives
+    written by this package name their commits ``batch_id``; on a folder
+    partitioned by it the filter prunes whole commit folders."""
+    return archive.where(F.col(column) <= F.lit(commit_id))
 
 
 def with_event_time(archive: DataFrame) -> DataFrame:
