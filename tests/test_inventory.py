@@ -8,6 +8,7 @@ from towerscope.operators import towers
 from tests.compare import assert_same_rows, rows_of_spark
 from towerscope.schemas import RAW_CELL
 
+# A made-up export row for the tests, not a real cell.
 GOOD = ("LTE", 602, 2, 7, 1001, 10, 31.2, 30.1, 1500, 20, 1, 1700000000, 1770000000, 0)
 
 

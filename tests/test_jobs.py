@@ -7,6 +7,7 @@ from towerscope.sinks.files import read_latest_csv
 from towerscope.sinks.publish import latest_version
 from towerscope.schemas import RAW_CELL
 
+# Made-up export rows for the tests, not real cells.
 ROWS = [
     ("LTE", 602, 2, 7, 1, 10, 31.2, 30.1, 1500, 20, 1, 1, 2, 0),
     ("GSM", 602, 7, 7, 2, 10, 31.3, 30.2, 1500, 20, 1, 1, 2, 0),

@@ -37,6 +37,7 @@ VALIDATION_CASES = [
 ]
 
 
+# Payloads and records below are made up for the tests, not real telemetry.
 def _messages(spark, payloads, start=dt.datetime(2026, 3, 2, 10, 0, 0)):
     rows = [(0, i, start + dt.timedelta(seconds=i), p) for i, p in enumerate(payloads)]
     return spark.createDataFrame(rows, TOWER_MESSAGE)
