@@ -18,20 +18,22 @@ Columns = dict[str, object]
 
 def map_batches(df: DataFrame, schema: str | StructType,
                 start: Callable[[], Callable[[pa.RecordBatch | None], Iterator[Columns]]],
-                *, ends: bool = False) -> DataFrame:
+                *, ends: bool = False, rows: int = 1000) -> DataFrame:
     """Rows of ``schema`` from the Arrow batches of ``df``.
 
     ``start`` runs once in each task and returns the function that turns one
     batch into any number of output batches, so set-up work (models, tokenizers)
-    is not repeated for every batch.  With ``ends`` it is called once more with None
-    after the last batch, to return what it held back.
+    is not repeated for every batch.  It gets at most ``rows`` rows at a time, which
+    bounds what a worker holds as Python objects.  With ``ends`` it is called once
+    more with None after the last batch, to return what it held back.
     """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in chain(batches, [None] if ends else []):
+        parts = (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+        for batch in chain(parts, [None] if ends else []):
             for columns in work(batch):
                 yield pa.RecordBatch.from_pydict(columns, schema=arrow)
 

@@ -176,7 +176,7 @@ def _with_block(frame: DataFrame, block) -> DataFrame:
                    "spans": spans, "items": items}
         return work
 
-    return map_batches(frame, frame.schema, start)
+    return map_batches(frame, frame.schema, start, rows=4000)
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> str:

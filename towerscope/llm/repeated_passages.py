@@ -30,7 +30,7 @@ WIDTH = LENGTH - SAMPLE + 1
 #: larger buckets are dealt over the cluster.
 BUCKET_RUNS = 50_000
 #: Bytes of surroundings sorted at a time.
-SORTED_BYTES = 4_000_000
+SORTED_BYTES = 1_000_000
 
 _BASE = 0x5851F42D4C957F2D
 _PLACE = np.uint64(511)
