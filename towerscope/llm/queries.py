@@ -51,7 +51,8 @@ def context_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that occur more than once."""
-    return repeated_passages.digest(repeated_passages.repeated_spans(_table(spark, data_dir, "documents")))
+    return repeated_passages.without_repeats(
+        _table(spark, data_dir, "documents"), repeated_passages.digest, repeated_passages.DIGEST)
 
 
 def statistical_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,13 @@ are the surroundings fetched and their suffixes sorted.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from towerscope.llm.common import Columns, map_batches, stored
 
@@ -230,12 +231,23 @@ def removed_runs(places: np.ndarray) -> list[tuple[int, int]]:
                     (places[np.append(breaks, len(places) - 1)] + LENGTH).tolist()))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """doc_id, text and ``spans`` of bytes covered by repeated passages, ``end`` exclusive.
+def without_spans(data: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """``data`` less the bytes of all spans."""
+    kept, done = [], 0
+    for start, end in spans:
+        kept.append(data[done:start])
+        done = end
+    return b"".join([*kept, data[done:]])
 
-    One row per row of ``docs``; repeated rows repeat each other's passages.  Passages
-    are judged on the texts as given, may overlap, and never reach into another text.
-    Null texts are empty.  Texts shorter than LENGTH bytes have no spans.
+
+def without_repeats(docs: DataFrame, outcome: Callable[[bytes, list[tuple[int, int]]], tuple],
+                    schema: str = "text string, spans array<struct<start: bigint, end: bigint>>") -> DataFrame:
+    """doc_id and the ``outcome`` of each row of ``docs``, in columns of ``schema``.
+
+    ``outcome`` gets a text's UTF-8 bytes and the spans of them that repeated passages
+    cover, ends exclusive.  Repeated rows repeat each other's passages.  Passages are
+    judged on the texts as given, may overlap, and never reach into another text.  Null
+    texts are empty.  Texts shorter than LENGTH bytes have no spans.
     """
     texts = docs.select("doc_id", "text").withColumn("key", F.xxhash64("doc_id", "text"))
     runs = stored(_settled(stored(_runs(texts), "suffix-runs")), "settled-runs")
@@ -243,41 +255,31 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     surroundings = _surroundings(with_runs)
     places = _sorted_buckets(surroundings.where("not large")).union(_dealt_buckets(surroundings.where("large")))
     found = places.groupBy("key").agg(F.collect_set("place").alias("places"))
+    struct = StructType.fromDDL(f"doc_id bigint, {schema}")
 
     def start():
         def work(batch: pa.RecordBatch) -> Iterator[Columns]:
-            spans = []
-            for runs, places in zip(*(batch.column(name).to_pylist() for name in ("runs", "places"))):
+            rows = []
+            for text, runs, places in zip(*(batch.column(name).to_pylist() for name in ("text", "runs", "places"))):
                 starts = [np.arange(run["first"], run["last"] + 1) for run in runs or () if run["whole"]]
                 starts.append(np.array(places or (), np.int64))
-                spans.append([{"start": a, "end": b} for a, b in removed_runs(np.concatenate(starts))])
-            yield {"doc_id": batch.column("doc_id"), "text": batch.column("text"), "spans": spans}
+                rows.append(outcome((text or "").encode(), removed_runs(np.concatenate(starts))))
+            yield dict(zip(struct.names, (batch.column("doc_id"), *zip(*rows))))
         return work
 
-    return map_batches(with_runs.join(found, "key", "left").select("doc_id", "text", "runs", "places"),
-                       "doc_id bigint, text string, spans array<struct<start: bigint, end: bigint>>", start)
+    return map_batches(with_runs.join(found, "key", "left").select("doc_id", "text", "runs", "places"), struct, start)
 
 
-def without_spans(data: bytes, spans: list[dict]) -> bytes:
-    """``data`` less the bytes of all spans."""
-    kept, done = [], 0
-    for span in spans:
-        kept.append(data[done:span["start"]])
-        done = span["end"]
-    return b"".join([*kept, data[done:]])
+def kept_text(data: bytes, spans: list[tuple[int, int]]) -> tuple[str, list[dict]]:
+    """What is left as text, less characters that a span cuts through, and the spans."""
+    return (without_spans(data, spans).decode(errors="ignore"),
+            [{"start": start, "end": end} for start, end in spans])
 
 
-def digest(found: DataFrame) -> DataFrame:
-    """Sizes of the texts and of what is removed, and a hash of the rest."""
-    def start():
-        def work(batch: pa.RecordBatch) -> Iterator[Columns]:
-            data = [(text or "").encode() for text in batch.column("text").to_pylist()]
-            spans = batch.column("spans").to_pylist()
-            yield {"doc_id": batch.column("doc_id"), "n_bytes": list(map(len, data)),
-                   "n_removed": [sum(span["end"] - span["start"] for span in row) for row in spans],
-                   "n_spans": list(map(len, spans)),
-                   "kept_sha256": [hashlib.sha256(without_spans(*row)).hexdigest() for row in zip(data, spans)]}
-        return work
+def digest(data: bytes, spans: list[tuple[int, int]]) -> tuple[int, int, int, str]:
+    """Sizes of a text and of what is removed, number of spans, and a hash of the rest."""
+    kept = without_spans(data, spans)
+    return len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+
 
-    return map_batches(found, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
-                       start)
+DIGEST = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
