@@ -30,7 +30,7 @@ class Sample:
 
     @classmethod
     def of(cls, ids: list[np.ndarray], values: list[np.ndarray]) -> Sample:
-        rows = np.repeat(np.arange(len(ids)), [len(row) for row in ids])
+        rows = np.repeat(np.arange(len(ids)), np.array([len(row) for row in ids], np.int64))
         return cls(rows, np.concatenate([*ids, np.empty(0, np.int64)]).astype(np.int64),
                    np.concatenate([*values, np.empty(0)]).astype(np.float32), len(ids))
 

@@ -132,7 +132,7 @@ def _meeting_chance(group: list[int], agreement: np.ndarray, threshold: int) ->
     Ties between bits count as if the group had fewer of them.
     """
     tied = (2 * agreement[np.ix_(group, group)] - 1) ** 2
-    free = len(group) ** 2 / tied.sum()
+    free = len(group) ** 2 / max(len(group), tied.sum())
     return min(1.0, sum(comb(len(group), k) for k in range(threshold + 1)) / 2 ** free)
 
 

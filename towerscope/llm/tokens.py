@@ -22,7 +22,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                  r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces a worker remembers; beyond that it starts afresh.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 500_000
 
 _ADJACENT_SPACE = re.compile(r"\s\s|\x00")
 
