@@ -10,7 +10,6 @@ work.  Fingerprints that meet in a part are then compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import combinations
 from math import comb
 
@@ -27,8 +26,8 @@ BITS = 64
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SEED = 42
-#: Fingerprints compared with each other at a time; larger buckets are split by further bits.
-BUCKET_ROWS = 4096
+#: Fingerprints that a task takes from a bucket at once; those of larger buckets meet in pairs of blocks.
+BUCKET_ROWS = 16_384
 #: Work of sending a fingerprint to a part, in comparisons of two fingerprints.
 SENDING_COST = 300
 
@@ -172,14 +171,6 @@ def _mask(bits: list[int] | tuple[int, ...]) -> int:
     return _signed(sum(1 << bit for bit in bits))
 
 
-@lru_cache(maxsize=None)
-def _further_masks(mask: int) -> list[int]:
-    """``mask`` with each of MAX_DISTANCE + 1 equal parts of the remaining bits added."""
-    free = [bit for bit in range(BITS) if not mask >> bit & 1]
-    parts = [free[k::MAX_DISTANCE + 1] for k in range(MAX_DISTANCE + 1)]
-    return [_signed((mask | _mask(part)) & (2 ** BITS - 1)) for part in parts if part]
-
-
 def _bucket_links(prints: np.ndarray) -> list[tuple[int, int]]:
     """Links that join the close fingerprints of a bucket, as few as that takes."""
     links, left = [], prints.view(np.uint64)
@@ -195,7 +186,7 @@ def _bucket_links(prints: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _links_within(rows: DataFrame) -> DataFrame:
-    """Links between fingerprints that share a bucket; no bucket is larger than BUCKET_ROWS."""
+    """Links between fingerprints that share a bucket, given by ``mask`` and ``value``."""
     def start():
         held = [np.empty((0, 3), np.int64)]
 
@@ -233,8 +224,8 @@ def _links_within(rows: DataFrame) -> DataFrame:
 def close_links(distinct: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within MAX_DISTANCE of each other.
 
-    Buckets of more than BUCKET_ROWS fingerprints are split by the remaining bits, in
-    which their close pairs again have to agree somewhere, until all are small.
+    The fingerprints of a bucket of more than BUCKET_ROWS are dealt into blocks, and
+    every two blocks meet in a task of their own.
     """
     n, agreement = bit_agreement(distinct)
     probes = [F.struct(F.lit(_mask(group)).alias("mask"),
@@ -243,21 +234,15 @@ def close_links(distinct: DataFrame) -> DataFrame:
               for group, threshold in allocate(n, agreement)
               for size in range(threshold + 1) for flipped in combinations(group, size)]
     rows = distinct.select("fingerprint", F.explode(F.array(*probes)).alias("probe")).select("probe.*", "fingerprint")
-    links = None
-    while True:
-        large = stored(rows.groupBy("mask", "value").count().where(F.col("count") > BUCKET_ROWS).drop("count"), "buckets")
-        found = _links_within(rows.join(large, ["mask", "value"], "left_anti"))
-        links = found if links is None else links.union(found)
-        masks = [row["mask"] for row in large.select("mask").distinct().collect()]
-        if not masks:
-            return links
-        further = F.create_map(*(part for mask in masks for part in (
-            F.lit(mask), F.array(*(F.lit(new) for new in _further_masks(mask))))))
-        rows = stored(
-            rows.join(large, ["mask", "value"], "left_semi")
-            .select("value", "fingerprint", F.col("mask").alias("old"), F.explode(further[F.col("mask")]).alias("mask"))
-            .select("mask", F.col("value").bitwiseOR(F.col("fingerprint").bitwiseAND(
-                F.col("mask").bitwiseXOR(F.col("old")))).alias("value"), "fingerprint"), "split")
+    large = stored(rows.groupBy("mask", "value").count().where(F.col("count") > BUCKET_ROWS).select(
+        "mask", "value", F.ceil(F.col("count") / BUCKET_ROWS).alias("blocks")), "buckets")
+    own = F.pmod(F.xxhash64("fingerprint"), "blocks")
+    paired = (rows.join(large, ["mask", "value"])
+              .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+              .select(F.xxhash64("mask", "value").alias("mask"),
+                      (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("value"),
+                      "fingerprint"))
+    return _links_within(rows.join(large, ["mask", "value"], "left_anti").union(paired))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
