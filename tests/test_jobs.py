@@ -31,7 +31,7 @@ def test_clean_and_refresh_jobs(spark, tmp_path):
     assert read_latest_csv(spark, str(tmp_path / "towers")).count() == 3
     # The earlier tower file is still there, as version 1.
     assert latest_version(spark, str(tmp_path / "towers")).endswith("version=2")
-    assert spark.read.option("header", True).csv(str(tmp_path / "towers" / "version=1")).count() == 2
+    assert spark.read.option("header", True).csv(str(tmp_path / "towers" / "_replaced" / "version=1")).count() == 2
 
 
 def test_snapshot_job_skips_missing_towers(spark, sf0001, tmp_path):

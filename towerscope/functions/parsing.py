@@ -18,10 +18,16 @@ def _as_text(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A decimal number with an optional exponent.  The cast alone would also take
+# type suffixes (30d), hexadecimal floats and names such as Infinity.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def to_double(c: Column | str) -> Column:
-    """Text to double; text that is not a number, and NaN, give null."""
-    d = _try_cast(_as_text(c), T.DoubleType())
-    return F.when(~F.isnan(d), d)
+    """Text to double; text that is not a finite number gives null."""
+    text = _as_text(c)
+    d = F.when(text.rlike(NUMBER), _try_cast(text, T.DoubleType()))
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def _try_cast(c: Column, t: T.DataType) -> Column:
@@ -34,7 +40,19 @@ def to_integral(c: Column | str, t: T.DataType) -> Column:
     text = _as_text(c)
     d = to_double(text)
     whole = F.when(d == F.floor(d), d).try_cast(t)
-    return F.coalesce(_try_cast(F.trim(text), t), whole)
+    return F.coalesce(F.when(text.rlike(NUMBER), _try_cast(F.trim(text), t)), whole)
+
+
+def strict_json(text: Column, schema: T.StructType) -> Column:
+    """Read text that is one JSON object and nothing else; anything else gives null.
+
+    Spark's parser stops at the end of the first value.  Here the text is a field
+    of an object that goes on after it, so whatever follows the value is an error.
+    """
+    around = T.StructType([T.StructField("value", schema), T.StructField("_after", T.BooleanType())])
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"_after":true}')), around,
+                         {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    return F.when(parsed.getField("_after"), parsed.getField("value"))
 
 
 def to_boolean(c: Column | str) -> Column:

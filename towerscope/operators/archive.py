@@ -14,15 +14,16 @@ from towerscope.sources.archive import with_event_time
 def lower_median_commit(archive: DataFrame) -> int | None:
     """The lower median of the distinct commit ids, selected exactly without
     gathering the ids in one task; returns a single scalar."""
-    ids = archive.select("commit_id").where(F.col("commit_id").isNotNull()).distinct() \
-        .withColumn("_all", F.lit(0))
-    n = ids.count()
+    ids = archive.select("commit_id").where(F.col("commit_id").isNotNull()).distinct()
+    n, least = ids.agg(F.count("*"), F.min("commit_id")).first()
     if n == 0:
         return None
+    # selection works on doubles, which hold distances between ids exactly
+    ids = ids.select((F.col("commit_id") - F.lit(least)).alias("commit_id"), F.lit(0).alias("_all"))
     k = (n + 1) // 2
     ranks = ids.sparkSession.range(1).select(F.lit(0).alias("_all"), F.lit(k).cast("long").alias("k"))
     row = value_at_rank(ids, ["_all"], "commit_id", ranks).first()
-    return None if row is None else int(row["value_at_rank"])
+    return None if row is None else least + int(row["value_at_rank"])
 
 
 def archive_daily_summary(archive: DataFrame, start_date=None, end_date=None) -> DataFrame:

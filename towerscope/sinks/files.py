@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from towerscope.sinks.publish import commit_batch, publish_version, read_latest
 
-CSV_WITH_HEADER = {"header": "true"}
+# Text is kept as it is: no trimming, and empty text stays apart from null.
+CSV_WITH_HEADER = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                   "emptyValue": '""', "nullValue": ""}
 
 
 def publish_csv(df: DataFrame, path: str) -> str:

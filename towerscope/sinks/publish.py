@@ -7,7 +7,8 @@
 * ``commit_partitioned`` does the same for one batch split by a partition
   column (``col=V/batch_id=N``), renaming each partition's folder into place.
 * ``publish_version`` "replaces" a file by publishing the next
-  ``version=N`` folder; ``read_latest`` reads the newest complete version.
+  ``version=N`` folder and moving the earlier ones to ``_replaced``, which no
+  reader looks into; ``read_latest`` reads the newest complete version.
 
 Readers skip names starting with ``_``, so staging folders are never read.
 Nothing here removes a file or folder.
@@ -39,7 +40,9 @@ def _rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs.mkdirs(d.getParent())
     if fs.exists(d):
         return False
-    return bool(fs.rename(s, d))
+    if not fs.rename(s, d):
+        raise OSError(f"{src} could not be renamed to {dst}")
+    return True
 
 
 def _children(spark: SparkSession, path: str) -> list[str]:
@@ -119,6 +122,8 @@ def publish_version(df: DataFrame, path: str, fmt: str = "parquet", options: dic
         current = _versions(spark, path)
         final = f"{path.rstrip('/')}/version={(current[-1] + 1) if current else 1}"
         if _rename(spark, staging, final):
+            for version in current:  # kept, but out of sight of a plain read of the folder
+                _rename(spark, f"{path.rstrip('/')}/version={version}", f"{path.rstrip('/')}/_replaced/version={version}")
             return final
 
 

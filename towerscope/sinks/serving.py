@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 from towerscope.sinks.publish import commit_batch
 
-# id layout: (batch_id + 1) << 37 | task partition << 25 | row within partition.
-_PARTITION_BITS = 12
-_ROW_BITS = 25
-_BATCH_SHIFT = _PARTITION_BITS + _ROW_BITS
+# id layout: batch_id + 1 above the row's number within its batch.
+_BATCH_SHIFT = 38
 
 REALTIME_ALERT_COLUMNS = [
     "tower_id", "operator", "area", "lat", "lon", "alert_type", "signal_strength", "latency_ms",
@@ -29,20 +27,25 @@ ENRICHED_ALERT_COLUMNS = [
 
 
 def with_serving_keys(df: DataFrame, batch_id: int, clock=None) -> DataFrame:
-    """Add id, created_at and batch_id.  Ids are unique across batches and
-    tasks without any coordination; the layout limits are checked."""
-    pid = F.spark_partition_id().cast("long")
-    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    checked_pid = F.when(pid < (1 << _PARTITION_BITS), pid).otherwise(
-        F.raise_error(F.lit("serving id: too many partitions in one batch")).cast("long"))
-    checked_row = F.when(row < (1 << _ROW_BITS), row).otherwise(
-        F.raise_error(F.lit("serving id: too many rows in one task")).cast("long"))
-    ident = (
-        F.shiftleft(F.lit(batch_id + 1).cast("long"), _BATCH_SHIFT)
-        + F.shiftleft(checked_pid, _ROW_BITS) + checked_row
-    )
+    """Add id, created_at and batch_id.
+
+    Rows are numbered through all partitions of the batch, so ids are unique
+    however many there are; the driver sees one count per partition.  ``df`` is
+    read twice and should be persisted.
+    """
+    placed = df.select("*", F.spark_partition_id().alias("_partition"),
+                       F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_row"))
+    counts = sorted(tuple(row) for row in placed.groupBy("_partition").count().collect())
+    first = (batch_id + 1) << _BATCH_SHIFT
+    firsts = []
+    for partition, count in counts:
+        firsts.append((partition, first))
+        first += count
+    starts = df.sparkSession.createDataFrame(firsts, "_partition int, _first bigint")
     created = F.current_timestamp() if clock is None else F.lit(clock).cast("timestamp")
-    return df.select(ident.alias("id"), "*", created.alias("created_at"), F.lit(batch_id).cast("long").alias("batch_id"))
+    return placed.join(F.broadcast(starts), "_partition").select(
+        (F.col("_first") + F.col("_row")).alias("id"), *df.columns, created.alias("created_at"),
+        F.lit(batch_id).cast("long").alias("batch_id"))
 
 
 def realtime_alert_rows(feed: DataFrame) -> DataFrame:
@@ -69,8 +72,11 @@ class FileServingTable:
         self.path = path.rstrip("/")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        keyed = with_serving_keys(rows, batch_id).drop("batch_id")
-        commit_batch(keyed, self.path, batch_id)
+        rows = rows.persist()
+        try:
+            commit_batch(with_serving_keys(rows, batch_id).drop("batch_id"), self.path, batch_id)
+        finally:
+            rows.unpersist()
 
     def read(self, spark) -> DataFrame:
         return spark.read.parquet(self.path).drop("batch_id")

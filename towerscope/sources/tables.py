@@ -20,11 +20,20 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow a table's Parquet files as a stream (the offline stand-in for a topic).
 
-    New files that appear under the same name are picked up by later
-    micro-batches; progress is tracked by the query's checkpoint.
+    A table is one file or a folder of part files.  New files that appear there
+    are picked up by later micro-batches; progress is tracked by the query's
+    checkpoint.
     """
     prepare(spark)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    path = table_path(data_dir, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(folder).isDirectory()

@@ -11,25 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from towerscope.functions.parsing import coerce, iso_timestamp
+from towerscope.functions.parsing import coerce, iso_timestamp, strict_json
 from towerscope.schemas import DECODED_COLUMNS, READING_FIELDS, TOWER_MESSAGE
 from towerscope.sources.tables import read_table, read_table_stream
 
-CORRUPT_FIELD = "_corrupt_record"
-
-# Every payload key read as text; the corrupt-record field catches bad JSON.
+# Every payload key read as text.
 PAYLOAD_AS_TEXT = T.StructType(
     [T.StructField(name, T.StringType()) for name, _ in READING_FIELDS]
-    + [T.StructField("ts", T.StringType()), T.StructField("timestamp", T.StringType()),
-       T.StructField(CORRUPT_FIELD, T.StringType())]
+    + [T.StructField("ts", T.StringType()), T.StructField("timestamp", T.StringType())]
 )
 
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
-    "allowNonNumericNumbers": "true",
-}
-
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored telemetry topic as a batch DataFrame.
@@ -88,8 +79,8 @@ def from_kafka_records(raw: DataFrame) -> DataFrame:
 
 
 def parse_payload(payload: Column) -> Column:
-    """Payload text to a struct of text fields plus the corrupt-record field."""
-    return F.from_json(payload, PAYLOAD_AS_TEXT, JSON_OPTIONS)
+    """Payload text to a struct of text fields; null unless it is one JSON object."""
+    return strict_json(payload, PAYLOAD_AS_TEXT)
 
 
 def event_ts_text(parsed: Column) -> Column:
@@ -115,7 +106,7 @@ def decode(messages: DataFrame) -> DataFrame:
         F.explode(F.array(parse_payload(F.col("payload")))).alias("_p"),
     )
     p = F.col("_p")
-    corrupt = p.isNull() | p.getField(CORRUPT_FIELD).isNotNull()
+    corrupt = p.isNull()
     fields = {name: F.when(~F.col("corrupt"), coerce(p.getField(name), t)) for name, t in READING_FIELDS}
     ts = F.when(~F.col("corrupt"), event_ts_text(p))
     out = (

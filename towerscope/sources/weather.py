@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from towerscope.functions.parsing import coerce
+from towerscope.functions.parsing import coerce, strict_json
 from towerscope.sources.tables import read_table
 
 # Reply body: only the four readings of the current object are read; text first.
@@ -36,7 +36,7 @@ def read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_object(body: Column) -> Column:
     """The reply body's ``current`` object, every reading as text."""
-    return F.from_json(body, REPLY_BODY, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}).getField("current")
+    return strict_json(body, REPLY_BODY).getField("current")
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:

@@ -7,8 +7,6 @@ their commit log; ``foreachBatch`` writers are idempotent per batch id.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,8 +21,6 @@ from towerscope.sinks import archive as archive_sink
 from towerscope.sinks import serving
 from towerscope.sinks.publish import commit_batch
 
-log = logging.getLogger(__name__)
-
 ROUTE_TOPICS = {"valid": "valid_events", "dead_letter": "dead_letter_queue", "unclassified": "quarantine"}
 
 
@@ -137,10 +133,7 @@ def start_enrichment(alerts: DataFrame, replies: DataFrame, out_dir: str, checkp
         try:
             commit_batch(_json_records(enriched, enriched_cols), out_dir, batch_id, "text")
             if serving_table is not None:
-                rows, skipped = storable_rows(serving.enriched_alert_rows(enriched))
-                if skipped:
-                    log.warning("enriched alerts batch %s: skipped %s rows that cannot be stored", batch_id, skipped)
-                serving_table.append_batch(rows, batch_id)
+                serving_table.append_batch(serving.enriched_alert_rows(enriched), batch_id)
         finally:
             enriched.unpersist()
             batch.unpersist()
@@ -149,20 +142,6 @@ def start_enrichment(alerts: DataFrame, replies: DataFrame, out_dir: str, checkp
     return _trigger(writer, available_now, interval).start()
 
 
-MAX_TEXT = 255
-
-
-def storable_rows(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Split off rows the serving table cannot hold (text longer than its
-    column width); returns the storable rows and the number skipped."""
-    text_cols = [f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"]
-    ok = F.lit(True)
-    for c in text_cols:
-        ok = ok & F.coalesce(F.length(c) <= MAX_TEXT, F.lit(True))
-    skipped = rows.where(~ok).count()
-    return rows.where(ok), skipped
-
-
 def start_serving(feed: DataFrame, table, checkpoint: str, *, available_now: bool = False,
                   interval: str = "5 seconds") -> StreamingQuery:
     """Append every alert of the feed to the realtime serving table."""
