@@ -142,6 +142,7 @@ def allocate(n: int, agreement: np.ndarray, distance: int = MAX_DISTANCE) -> lis
     Dynamic programming over the parts finds the cheapest ones for every m, counting
     the fingerprints sent to each part and the pairs expected to meet there.
     """
+    n = max(n, 1)  # without fingerprints every plan would cost nothing, also one of 40,000 probes
     best: tuple[float, list[tuple[list[int], int]]] | None = None
     for m in range(1, distance + 2):
         groups = grouped_bits(agreement, m)
