@@ -15,7 +15,7 @@ from .conftest import SCHEMA, rows_of, sentence
 def test_main_text(spark):
     def page(i):
         return (f"<html><head><title>t</title><script>x='</p>'</script></head><body><nav><a>Home</a></nav><div>Call us</div>"
-                f"<div class='cookie-notice'>ok?</div><h1>Title {i}</h1><p>First &amp; <b>bold\n {i}</b><p>Second"
+                f"<div class='cookie-notice'>ok?</div><h1>Title {i}</h1><p>First &amp; <b>bold\n {i}</b><p>Second {i}"
                 f"<section class=comments><p>me too</section><form>q</form><footer>(c)</footer></body></html>")
 
     rows = [(i, f"http://a.example/{i}", page(i)) for i in range(12)]
@@ -24,8 +24,8 @@ def test_main_text(spark):
     got = site_templates.page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     assert len(got) == len(rows)
     text = {row["page_id"]: row["text"] for row in got}
-    assert text[3] == "Title 3\nFirst & bold 3\nSecond"
-    assert text[20] == "Call us\nTitle 20\nFirst & bold 20\nSecond"  # one page shows no template
+    assert text[3] == "Title 3\nFirst & bold 3\nSecond 3"
+    assert text[20] == "Call us\nTitle 20\nFirst & bold 20\nSecond 20"  # one page shows no template
     assert (text[21], text[22], text[23]) == ("", "", "Call us\nend")
 
 

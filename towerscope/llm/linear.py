@@ -58,10 +58,11 @@ class LinearScorer:
 
 
 def fit(sample: Sample, target: np.ndarray, dense: np.ndarray | None = None, *,
-        chosen: np.ndarray | None = None, penalty: float = 1e-4) -> LinearScorer:
+        chosen: np.ndarray | None = None, penalty: float = 1e-4, least_evidence: float = 0.0) -> LinearScorer:
     """Logistic regression on soft labels ``target`` between 0 and 1.
 
-    ``chosen`` restricts the rows learnt from.  Rows of the rarer class weigh more,
+    ``chosen`` restricts the rows learnt from.  Features whose share differs between the
+    classes by less than ``least_evidence`` standard errors are left out.  Rows of the rarer class weigh more,
     so that both classes count alike.  With no rows the scorer answers 0.5.
     """
     chosen = np.ones(sample.n_rows, bool) if chosen is None else chosen
@@ -77,7 +78,10 @@ def fit(sample: Sample, target: np.ndarray, dense: np.ndarray | None = None, *,
     in_positive = np.bincount(column, values * target[rows], minlength=len(names)) / max(positive, 1)
     in_negative = np.bincount(column, values * (1 - target[rows]), minlength=len(names)) / max(n - positive, 1)
     spread = np.sqrt((in_positive + in_negative) / 2 + 1 / n)
-    best = np.sort(np.argsort(-np.abs(in_positive - in_negative) / spread, kind="stable")[:MAX_FEATURES])
+    apart = np.abs(in_positive - in_negative)
+    best = np.argsort(-apart / spread, kind="stable")[:MAX_FEATURES]
+    error = spread * np.sqrt(1 / max(positive, 1) + 1 / max(n - positive, 1))
+    best = np.sort(best[apart[best] >= least_evidence * error[best]])
     place = np.full(len(names), -1)
     place[best] = np.arange(len(best))
     kept = place[column] >= 0

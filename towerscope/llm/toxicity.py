@@ -27,13 +27,21 @@ CATEGORY_WORDS = {
 #: Labelled rows that the chain is fitted on, at most.
 TRAINING_ROWS = 8_000
 FOLDS = 3
+#: Standard errors by which a word's share must differ between the classes to be learnt from.
+LEAST_EVIDENCE = 2.0
+#: First bytes of a word that are taken for its stem.
+STEM_BYTES = 5
 
 _SEPARATORS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the distinct words of a text, case ignored; none for a null text."""
+    """Hashes of the distinct words of a text and of the stems of longer ones, case ignored.
+
+    Inflected and compound forms of a rare word share its stem.  A null text has none.
+    """
     words = set((text or "").lower().encode().translate(_SEPARATORS).split())
+    words |= {word[:STEM_BYTES] + b"-" for word in words if len(word) > STEM_BYTES}
     return np.unique(np.fromiter(map(crc32, words), np.int64, len(words)))
 
 
@@ -64,11 +72,11 @@ def fit_chain(texts: list[np.ndarray], targets: dict[str, np.ndarray]) -> Toxici
     fold = np.arange(sample.n_rows) % FOLDS
     earlier, scorers = np.zeros((sample.n_rows, 0)), []
     for i, target in enumerate(targets.values()):
-        scorers.append(fit(sample, target, earlier))
+        scorers.append(fit(sample, target, earlier, least_evidence=LEAST_EVIDENCE))
         if i + 1 < len(targets):
             held_out = np.zeros(sample.n_rows)
             for k in range(FOLDS):
-                part = fit(sample, target, earlier, chosen=fold != k)
+                part = fit(sample, target, earlier, chosen=fold != k, least_evidence=LEAST_EVIDENCE)
                 held_out[fold == k] = part.score(sample, earlier)[fold == k]
             earlier = np.column_stack([earlier, held_out])
     return ToxicityChain(list(targets), scorers)
