@@ -32,7 +32,5 @@ def test_queries_found():
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_runs_on_odd_tables(spark, odd, name):
     df = QUERIES[name](spark, odd)
-    schema = df.schema
-    rows = df.collect()
-    assert df.schema == schema
-    assert len(rows) >= 0
+    df.collect()
+    assert len(set(df.columns)) == len(df.columns)

@@ -94,8 +94,7 @@ def test_archive_replay_adds_nothing(spark, sf0001):
     assert stored.count() == valid.where(F.col("tower_id").isNotNull()).count()
     assert spark.read.parquet(f"{base}/rejects").count() == valid.where(F.col("tower_id").isNull()).count()
     one_day = stored.where(F.col("event_date") == dt.date(2026, 3, 2))
-    assert "PartitionFilters: [isnotnull(event_date" in one_day._jdf.queryExecution().executedPlan().toString() or \
-        "event_date" in one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in one_day._jdf.queryExecution().executedPlan().toString()
 
 
 def test_serving_ids_unique_and_replay_idempotent(spark, sf0001):

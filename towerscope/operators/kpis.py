@@ -125,14 +125,16 @@ def top_alerting_towers(alerts: DataFrame, k: int = 10) -> DataFrame:
         .withColumn("rank", F.col("rank").cast("int"))
 
 
-def approx_distinct_towers_by_area_hour(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct towers per area, operator and hour.
-    At rsd 1 % the 5 % tolerance is five standard errors; the sketch state is
-    a fixed few kilobytes per group, whatever the number of towers."""
+def approx_distinct_towers_by_area_hour(valid: DataFrame, log_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct towers per area, operator and hour.
+
+    A sketch lists its towers while they are few and grows to ``2 ** log_size``
+    registers at most, which gives a standard error below 1 %."""
     return (
         valid.where(F.col("event_time").isNotNull() & F.col("tower_id").isNotNull())
         .groupBy("area", "operator", rules.utc_hour("event_time").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("readings"), F.approx_count_distinct("tower_id", rsd).alias("towers_est"))
+        .agg(F.count(F.lit(1)).alias("readings"),
+             F.hll_sketch_estimate(F.hll_sketch_agg("tower_id", log_size)).alias("towers_est"))
     )
 
 
@@ -152,13 +154,13 @@ def top_talkers(decoded: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Towers sending at least ``min_share`` of all records with a tower id.
 
     Counts per tower are exact (a partial aggregate keeps one row per tower
-    and task, so the heavy hitters themselves never skew the shuffle).  The
-    total is fetched first as a single number and used as a constant.
+    and task, so the heavy hitters themselves never skew the shuffle).  They are
+    stored, so that the total is their sum and the topic is decoded once.
     """
-    with_id = decoded.where(F.col("tower_id").isNotNull()).select("tower_id")
-    per_tower = with_id.groupBy("tower_id").agg(F.count(F.lit(1)).alias("messages_est"))
-    total = with_id.count()
-    if total == 0:
+    per_tower = decoded.where(F.col("tower_id").isNotNull()).groupBy("tower_id") \
+        .agg(F.count(F.lit(1)).alias("messages_est")).checkpoint(eager=True)
+    total = per_tower.agg(F.sum("messages_est")).first()[0]
+    if not total:
         return per_tower.select("tower_id", "messages_est", F.lit(None).cast("double").alias("share_est")).limit(0)
     return (
         per_tower.where(F.col("messages_est") >= F.lit(min_share * total))

@@ -116,20 +116,22 @@ def outage_tower_members(valid: DataFrame, window: str = rules.OUTAGE_WINDOW,
     )
 
 
-def outage_episodes(outages: DataFrame) -> DataFrame:
-    """Chain back-to-back outage windows of one area and operator into
-    episodes (outage_episodes), as a gaps-and-islands pass.
+def _numbered_episodes(outages: DataFrame) -> DataFrame:
+    """Outage windows with the number of their episode within area and operator.
 
     Outage rows are few (one per group and window at most), so the ordered
     window per area and operator stays small however much telemetry there is.
     """
-    key = ["area", "operator"]
-    order = Window.partitionBy(*key).orderBy("window_start")
-    starts = outages.withColumn(
+    order = Window.partitionBy("area", "operator").orderBy("window_start")
+    return outages.withColumn(
         "_new", F.coalesce(F.lag("window_end").over(order) != F.col("window_start"), F.lit(True)).cast("int")
     ).withColumn("_episode", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def outage_episodes(outages: DataFrame) -> DataFrame:
+    """Chain back-to-back outage windows of one area and operator into episodes."""
     return (
-        starts.groupBy(*key, "_episode")
+        _numbered_episodes(outages).groupBy("area", "operator", "_episode")
         .agg(
             F.min("window_start").alias("episode_start"),
             F.max("window_end").alias("episode_end"),
@@ -153,19 +155,20 @@ def outage_recovery(valid: DataFrame, horizon_hours: int = RECOVERY_HORIZON_HOUR
     minutes from episode end until every tower had recovered (null when some
     tower did not recover within the horizon).
 
+    Towers find their episode by the outage window they were degraded in.
     Each member tower is expanded to the few hour buckets of its horizon and
     met with healthy readings by equality on (tower, hour), so no reading is
     paired with more than the episodes that need that hour of that tower.
     """
     key = ["area", "operator"]
-    episodes = outage_episodes(regional_outages(valid))
+    episode = Window.partitionBy(*key, "_episode")
+    windows = _numbered_episodes(regional_outages(valid)).select(
+        *key, "window_start", F.min("window_start").over(episode).alias("episode_start"),
+        F.max("window_end").over(episode).alias("episode_end"))
     members = outage_tower_members(valid).select(*key, "window_start", "tower_id")
-    ep = episodes.alias("e")
-    m = members.alias("m")
-    cond = [F.col(f"e.{k}").eqNullSafe(F.col(f"m.{k}")) for k in key] + [
-        F.col("m.window_start") >= F.col("e.episode_start"), F.col("m.window_start") < F.col("e.episode_end")]
+    cond = [F.col(f"e.{k}").eqNullSafe(F.col(f"m.{k}")) for k in [*key, "window_start"]]
     towers = (
-        ep.join(m, cond, "inner")
+        windows.alias("e").join(members.alias("m"), cond, "inner")
         .select(*[F.col(f"e.{k}").alias(k) for k in key], "e.episode_start", "e.episode_end", "m.tower_id")
         .distinct()
     )

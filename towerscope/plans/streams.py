@@ -29,6 +29,16 @@ def _routed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate(read_messages_stream(spark, data_dir))
 
 
+def _routed_once(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
+    """The topic routed into a folder, followed as a stream.
+
+    Jobs with several branches read this output, so the raw records are decoded once.
+    """
+    jobs.run_to_end(jobs.start_quality_routing(read_messages_stream(spark, data_dir), f"{base}/routes",
+                                               f"{base}/checkpoints/quality", available_now=True))
+    return jobs.read_routed_stream(spark, f"{base}/routes")
+
+
 def _read_json_records(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     text = spark.read.text(folder)
     return text.select(F.from_json("value", schema, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
@@ -77,14 +87,14 @@ def regional_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming feed of tower alerts and regional outages, published as JSON records and read back typed."""
-    feed = jobs.feed_stream(_routed_stream(spark, data_dir))
+    feed = jobs.feed_stream(_routed_once(spark, data_dir, run_dir(spark, "regional_alert_feed_routes")))
     return _json_topic_job(spark, "regional_alert_feed", feed, FEED_COLUMNS)
 
 
 def encode_alert_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert topic's records: one JSON text per feed row, nulls kept."""
     base = run_dir(spark, "encode_alert_json")
-    feed = jobs.feed_stream(_routed_stream(spark, data_dir))
+    feed = jobs.feed_stream(_routed_once(spark, data_dir, base))
     jobs.run_to_end(jobs.start_json_topic(feed, ALERT_JSON_KEYS, f"{base}/topic", f"{base}/checkpoint",
                                           available_now=True))
     return spark.read.text(f"{base}/topic")
@@ -127,7 +137,7 @@ def serve_realtime_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming feed writing every alert to the realtime serving table."""
     base = run_dir(spark, "serve_realtime_alerts")
     table = FileServingTable(f"{base}/realtime_alerts_table")
-    feed = jobs.feed_stream(_routed_stream(spark, data_dir))
+    feed = jobs.feed_stream(_routed_once(spark, data_dir, base))
     jobs.run_to_end(jobs.start_serving(feed, table, f"{base}/checkpoint", available_now=True))
     return table.read(spark).select("id", "tower_id", "operator", "area", "lat", "lon", "alert_type",
                                     "signal_strength", "latency_ms", "connected_users", "call_drop_rate",
@@ -169,7 +179,12 @@ def stream_sliding_area_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_tower_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live activity sessions per tower (readings less than 15 minutes apart)."""
+    """Live activity sessions per tower (readings less than 15 minutes apart).
+
+    Each task merges its readings into sessions before the shuffle, so a tower that
+    floods the topic sends a few sessions instead of all its readings.
+    """
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     return _parquet_job(spark, "stream_tower_sessions", monitors.tower_sessions(_routed_stream(spark, data_dir)))
 
 
@@ -198,9 +213,7 @@ def live_telemetry_flow(spark: SparkSession, data_dir: str, base: str | None = N
     ``base`` resumes every stage.  Returns one row per output with its row count.
     """
     base = base or run_dir(spark, "live_telemetry_flow")
-    jobs.run_to_end(jobs.start_quality_routing(read_messages_stream(spark, data_dir), f"{base}/routes",
-                                               f"{base}/checkpoints/quality", available_now=True))
-    routed = jobs.read_routed_stream(spark, f"{base}/routes")
+    routed = _routed_once(spark, data_dir, base)
     realtime = FileServingTable(f"{base}/serving/realtime_alerts")
     enriched = FileServingTable(f"{base}/serving/enriched_alerts")
     started = [
@@ -235,9 +248,7 @@ def alert_map(spark: SparkSession, data_dir: str) -> DataFrame:
     from towerscope.operators.dashboard import alert_map as build_map
 
     base = run_dir(spark, "alert_map")
-    jobs.run_to_end(jobs.start_quality_routing(read_messages_stream(spark, data_dir), f"{base}/routes",
-                                               f"{base}/checkpoints/quality", available_now=True))
-    routed = jobs.read_routed_stream(spark, f"{base}/routes")
+    routed = _routed_once(spark, data_dir, base)
     realtime = FileServingTable(f"{base}/serving/realtime_alerts")
     enriched = FileServingTable(f"{base}/serving/enriched_alerts")
     started = [

@@ -158,7 +158,11 @@ def start_archive(routed: DataFrame, archive_dir: str, rejects_dir: str, checkpo
     """Commit every micro-batch of valid readings to the archive."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        archive_sink.write_archive_batch(batch, batch_id, archive_dir, rejects_dir)
+        batch = batch.persist()  # written twice: archived rows and rejects
+        try:
+            archive_sink.write_archive_batch(batch, batch_id, archive_dir, rejects_dir)
+        finally:
+            batch.unpersist()
 
     writer = quality.valid_rows(routed).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()

@@ -32,17 +32,20 @@ def alert_counts_per_minute(routed: DataFrame, delay: str = DISORDER) -> DataFra
     on an aggregate (``alerts > 0``).  A test on the grouping key itself
     would be pushed below the aggregate and the watermark, and only alerting
     readings would then advance event time.
+
+    Alerts are counted per tower first, so no state row holds a set of towers.
     """
     alert_type = F.when(rules.is_alert(), rules.alert_type())
+    minute = F.window("event_time", "1 minute").alias("w")
     return (
         _watermarked_valid(routed, delay)
         .withColumn("_type", alert_type)
-        .groupBy(F.window("event_time", "1 minute").alias("w"), F.col("_type").alias("alert_type"))
-        .agg(
-            F.count(F.col("_type")).alias("alerts"),
-            F.size(F.collect_set(F.when(F.col("_type").isNotNull(), F.col("tower_id")))).cast("long").alias("towers"),
-        )
-        .where(F.col("alerts") > 0)
+        .groupBy(minute, F.col("_type").alias("alert_type"),
+                 F.when(F.col("_type").isNotNull(), F.col("tower_id")).alias("_tower"))
+        .agg(F.count(F.col("_type")).alias("_alerts"))
+        .where(F.col("_alerts") > 0)
+        .groupBy(F.window(F.window_time("w"), "1 minute").alias("w"), "alert_type")
+        .agg(F.sum("_alerts").alias("alerts"), F.count("_tower").alias("towers"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "alert_type", "alerts", "towers")
     )
