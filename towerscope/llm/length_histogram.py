@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from towerscope.llm.common import Columns, map_batches
+from towerscope.llm.common import Columns, map_batches, stored
 from towerscope.llm.tokens import encoder
 
 #: Lengths are summed in ranges of this many first, so no task holds all of them.
@@ -47,6 +47,7 @@ def limit_table(lengths: DataFrame) -> DataFrame:
     and quantile is the share of documents no longer than the limit.  An empty
     input gives no rows.
     """
+    lengths = stored(lengths, "lengths")  # read twice; the texts are encoded once
     ranges = lengths.withColumn("range", F.floor(F.col("length") / RANGE))
     sums = ranges.groupBy("range").agg(F.sum("documents").alias("d"),
                                        F.sum(F.col("documents") * F.col("length")).alias("t"))
