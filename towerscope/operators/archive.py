@@ -49,6 +49,34 @@ def archive_daily_summary(archive: DataFrame, start_date=None, end_date=None) ->
     )
 
 
+def tower_change(history: DataFrame, live: DataFrame) -> DataFrame:
+    """Archived and live readings of each tower side by side, in and out of peak hours.
+
+    ``signal_t`` is Welch's t of the mean signal: strongly negative means worse than
+    before.  Both sides are reduced in one aggregate, so no reading is joined.
+    """
+    measures = {"signal": "signal_strength", "latency": "latency_ms", "drop_rate": "call_drop_rate"}
+    sides = {"history_": history, "": live.where(F.col("tower_id").isNotNull())}
+    rows = [side.select("tower_id", "is_peak_hour", F.lit(prefix).alias("side"),
+                        *(F.nanvl(column, F.lit(None).cast("double")).alias(column) for column in measures.values()))
+            for prefix, side in sides.items()]
+
+    def of(prefix: str, column: str):
+        return F.when(F.col("side") == prefix, F.col(column))
+
+    signal = {f: getattr(F, f) for f in ("count", "var_samp")}
+    grouped = rows[0].unionByName(rows[1]).groupBy("tower_id", "is_peak_hour").agg(
+        *(F.count(of(prefix, "side")).alias(f"{prefix}readings") for prefix in sides),
+        *(F.avg(of(prefix, column)).alias(f"{prefix}avg_{name}")
+          for name, column in measures.items() for prefix in sides),
+        *(function(of(prefix, "signal_strength")).alias(f"{prefix}{name}")
+          for name, function in signal.items() for prefix in sides))
+    error = F.sqrt(F.try_divide("var_samp", "count") + F.try_divide("history_var_samp", "history_count"))
+    return grouped.withColumn(
+        "signal_t", F.try_divide(F.col("avg_signal") - F.col("history_avg_signal"), error)) \
+        .drop(*(f"{prefix}{name}" for name in signal for prefix in sides))
+
+
 def archive_outages_replay(archive: DataFrame) -> DataFrame:
     """The batch outage rule over archived readings with a readable time."""
     timed = with_event_time(archive).where(F.col("event_time").isNotNull() & rules.is_valid())

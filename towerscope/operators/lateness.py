@@ -80,9 +80,10 @@ def _running_max_before(carries: dict):
     return run
 
 
-def late_reading_audit(routed: DataFrame, window: str = rules.OUTAGE_WINDOW,
-                       delay_seconds: int = ALLOWED_DISORDER_SECONDS, partitions: int | None = None) -> DataFrame:
-    """Valid readings whose outage window had already closed when they arrived.
+def readings_on_arrival(routed: DataFrame, window: str = rules.OUTAGE_WINDOW,
+                        delay_seconds: int = ALLOWED_DISORDER_SECONDS, partitions: int | None = None) -> DataFrame:
+    """Valid readings with an event time, their outage window, the watermark they met and
+    ``late``: whether their window had already closed when they arrived.
 
     The watermark seen by a reading is the greatest event time among valid
     readings published strictly before it (order: published_at, partition,
@@ -111,17 +112,22 @@ def late_reading_audit(routed: DataFrame, window: str = rules.OUTAGE_WINDOW,
         if m is not None and (best is None or m > best):
             best = m
     scanned = ranged.mapInPandas(_running_max_before(carries), _AUDIT_SCHEMA)
-    w = F.window("event_time", window)
     mark = F.col("_max_before") - F.expr(f"INTERVAL {delay_seconds} SECONDS")
     return (
         scanned.where(F.col("event_time").isNotNull())
-        .withColumn("watermark", mark)
-        .withColumn("_w", w)
-        .where(F.col("_w.end") <= F.col("watermark"))
-        .select("partition", "offset", "tower_id", "area", "operator", "event_time", "published_at",
-                F.col("_w.start").alias("window_start"), "watermark",
-                rules.counts_toward_outage().alias("counts_toward_outage"))
+        .withColumns({"watermark": mark, "_w": F.window("event_time", window)})
+        .withColumns({"window_start": F.col("_w.start"), "window_end": F.col("_w.end"),
+                      "late": F.coalesce(F.col("_w.end") <= F.col("watermark"), F.lit(False))})
+        .drop("_pid", "_max_before", "_w")
     )
 
 
+def late_reading_audit(routed: DataFrame, window: str = rules.OUTAGE_WINDOW,
+                       delay_seconds: int = ALLOWED_DISORDER_SECONDS, partitions: int | None = None) -> DataFrame:
+    """Valid readings whose outage window had already closed when they arrived."""
+    return readings_on_arrival(routed, window, delay_seconds, partitions).where("late").select(
+        "partition", "offset", "tower_id", "area", "operator", "event_time", "published_at", "window_start",
+        "watermark", rules.counts_toward_outage().alias("counts_toward_outage"))
+
+
 ship_by_value(__name__)

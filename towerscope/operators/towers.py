@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerscope.functions import rules
@@ -173,6 +173,23 @@ def merge_cell_versions(existing: DataFrame | None, incoming: DataFrame) -> Data
     return newest_cell_versions(both)
 
 
+def cell_history(stored: DataFrame | None, export: DataFrame) -> DataFrame:
+    """Every version of each cell with the time it was valid.
+
+    A version starts at its ``updated`` time and ends where the next one starts.  What is
+    put in order per cell is one row per version, however often exports repeat it.
+    The order of loading does not matter, and loading an export again changes nothing.
+    """
+    rows = export.select(*RAW_CELL_COLUMNS)
+    if stored is not None:
+        rows = stored.select(*RAW_CELL_COLUMNS).unionByName(rows)
+    row = F.struct(*RAW_CELL_COLUMNS)
+    versions = rows.groupBy(*CELL_KEY, "updated").agg(F.max_by(row, F.struct(*VERSION_ORDER)).alias("_r"))
+    order = Window.partitionBy(*CELL_KEY).orderBy("updated")
+    return versions.select("_r.*").withColumn("valid_from", F.timestamp_seconds("updated")).withColumns({
+        "valid_to": F.lead("valid_from").over(order), "is_current": F.lead(F.lit(True)).over(order).isNull()})
+
+
 EARTH_RADIUS_M = 6371000.0
 
 

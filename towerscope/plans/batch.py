@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from towerscope.operators import alerts as alert_ops
 from towerscope.operators import archive as archive_ops
 from towerscope.operators import inventory_checks, kpis, lateness, sequences
-from towerscope.operators import marts, outages, quality, towers, weather
+from towerscope.operators import marts, outage_followups, outages, quality, towers, weather
 from towerscope.plans import inputs
 from towerscope.schemas import DECODED_COLUMNS
 from towerscope.sources.archive import as_of_commit, read_archive
@@ -82,6 +82,22 @@ def recent_alerts(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     return alert_ops.recent_alerts(inputs.alerts(spark, data_dir), n)
 
 
+def outage_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional outages that late readings add or change, against what the live job published."""
+    return outage_followups.outage_revisions(lateness.readings_on_arrival(inputs.routed(spark, data_dir)))
+
+
+def outage_emit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its end each regional outage window is published."""
+    arrivals = lateness.readings_on_arrival(inputs.routed(spark, data_dir))
+    return outage_followups.outage_emit_delay(arrivals, outage_followups.outage_revisions(arrivals))
+
+
+def outage_weather_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the weather at its towers explains each regional outage."""
+    return outage_followups.outage_weather_causes(inputs.valid(spark, data_dir), inputs.replies(spark, data_dir))
+
+
 # --- inventory -------------------------------------------------------------------------
 
 def clean_towers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +146,11 @@ def merge_cell_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return towers.merge_cell_versions(None, inputs.raw_cells(spark, data_dir))
 
 
+def tower_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each cell record of the export, with its validity."""
+    return towers.cell_history(None, inputs.raw_cells(spark, data_dir))
+
+
 # --- marts --------------------------------------------------------------------------------
 
 def tower_health_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,11 +364,17 @@ def archive_outages_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_ops.archive_outages_replay(read_archive(spark, data_dir))
 
 
+def tower_change_since_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live readings of each tower beside its archived ones, to find towers that got worse."""
+    return archive_ops.tower_change(read_archive(spark, data_dir), inputs.valid(spark, data_dir))
+
+
 # --- learned models -------------------------------------------------------------------------
 
 def anomaly_label_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Learn the producer's anomaly label from readings before 16:00 UTC and
-    score every reading from then on; the model is saved for live scoring."""
+    score every reading from then on; the model is saved for live scoring in
+    ``model_dir``, which must not exist yet."""
     from towerscope.operators import learning
     from towerscope.session import run_dir
 
@@ -363,7 +390,7 @@ def anomaly_label_classifier(spark: SparkSession, data_dir: str, model_dir: str
     if cutoff is None:
         return spark.createDataFrame([], "partition int, offset bigint, probability double, predicted boolean")
     model = learning.train_anomaly_model(valid.where(F.col("event_time") < cutoff))
-    model.write().overwrite().save(model_dir or f"{run_dir(spark, 'anomaly_model')}/model")
+    model.save(model_dir or f"{run_dir(spark, 'anomaly_model')}/model")
     return learning.score_anomalies(model, valid.where(F.col("event_time") >= cutoff))
 
 

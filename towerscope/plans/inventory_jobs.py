@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from towerscope.operators import marts, towers, weather
+from towerscope.operators import marts, outage_followups, towers, weather
 from towerscope.sinks.files import publish_csv, read_latest_csv
-from towerscope.sinks.publish import latest_version
+from towerscope.schemas import RAW_CELL
+from towerscope.sinks.publish import latest_version, publish_version, read_latest
 from towerscope.sources.cells import path_exists, read_cell_csv, read_cell_csv_with_header
 from towerscope.session import prepare
 
@@ -77,15 +78,34 @@ def run_merge_cell_versions(spark: SparkSession, export: DataFrame, dimension_di
     cell key).  A new version of the dimension is published only when the
     merge changes it, so rerunning with the same input leaves it as it is.
     Returns whether a new version was published."""
-    from towerscope.schemas import RAW_CELL
-    from towerscope.sinks.publish import publish_version, read_latest
-
     prepare(spark)
     stored = read_latest(spark, dimension_dir, "parquet", schema=RAW_CELL)
-    merged = towers.merge_cell_versions(stored, export)
+    return _publish_change(towers.merge_cell_versions(stored, export), stored, dimension_dir)
+
+
+def run_extend_cell_history(spark: SparkSession, export: DataFrame, history_dir: str) -> bool:
+    """Add an export's cell versions to the stored history, and return whether that changed it."""
+    prepare(spark)
+    stored = read_latest(spark, history_dir)
+    return _publish_change(towers.cell_history(stored, export), stored, history_dir)
+
+
+def run_correct_outages(spark: SparkSession, revisions: DataFrame, outage_dir: str) -> bool:
+    """Add missed outages to the published ones and replace those that late readings
+    changed.  Returns whether anything had to be corrected."""
+    prepare(spark)
+    published = read_latest(spark, outage_dir)
+    corrections = outage_followups.outage_corrections(published, revisions).checkpoint(eager=True)
+    if corrections.isEmpty():
+        return False
+    publish_version(outage_followups.corrected_outages(published, corrections), outage_dir)
+    return True
+
+
+def _publish_change(merged: DataFrame, stored: DataFrame | None, folder: str) -> bool:
     if stored is not None:
         changed = merged.exceptAll(stored).limit(1).count() + stored.exceptAll(merged).limit(1).count()
         if changed == 0:
             return False
-    publish_version(merged, dimension_dir, "parquet")
+    publish_version(merged, folder)
     return True

@@ -242,6 +242,28 @@ def live_telemetry_flow(spark: SparkSession, data_dir: str, base: str | None = N
     return out
 
 
+def live_anomaly_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Streaming scores of valid readings by the saved anomaly classifier.
+
+    ``model_dir`` names a saved model; without one, the classifier is trained and saved first.
+    """
+    from pyspark.ml import PipelineModel
+
+    from towerscope.operators.learning import score_anomalies
+    from towerscope.plans.batch import anomaly_label_classifier
+    from towerscope.sinks.publish import exists
+
+    if model_dir is None:
+        model_dir = f"{run_dir(spark, 'anomaly_model')}/model"
+        untrained = anomaly_label_classifier(spark, data_dir, model_dir)
+        if not exists(spark, model_dir):  # no reading has a time
+            return untrained.selectExpr("partition", "offset", "cast(null as bigint) as tower_id",
+                                        "cast(null as timestamp) as event_time", "probability", "predicted")
+    valid = quality.valid_rows(_routed_stream(spark, data_dir)).where(F.col("event_time").isNotNull())
+    scores = score_anomalies(PipelineModel.load(model_dir), valid, ("partition", "offset", "tower_id", "event_time"))
+    return _parquet_job(spark, "live_anomaly_scoring", scores)
+
+
 def alert_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map layer of the dashboard, read from the two serving tables that the
     live path's serving streams write."""
