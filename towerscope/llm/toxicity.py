@@ -29,8 +29,8 @@ TRAINING_ROWS = 8_000
 FOLDS = 3
 #: Standard errors by which a word's share must differ between the classes to be learnt from.
 LEAST_EVIDENCE = 2.0
-#: First bytes of a word that are taken for its stem.
-STEM_BYTES = 5
+#: Numbers of first bytes of a word that are taken for its stems.
+STEM_BYTES = (5, 7, 9)
 
 _SEPARATORS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -38,10 +38,10 @@ _SEPARATORS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256
 def word_hashes(text: str | None) -> np.ndarray:
     """Hashes of the distinct words of a text and of the stems of longer ones, case ignored.
 
-    Inflected and compound forms of a rare word share its stem.  A null text has none.
+    Inflected and compound forms of a rare word share a stem.  A null text has none.
     """
     words = set((text or "").lower().encode().translate(_SEPARATORS).split())
-    words |= {word[:STEM_BYTES] + b"-" for word in words if len(word) > STEM_BYTES}
+    words.update([word[:size] + b"-" for size in STEM_BYTES for word in words if len(word) > size])
     return np.unique(np.fromiter(map(crc32, words), np.int64, len(words)))
 
 
