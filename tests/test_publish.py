@@ -27,4 +27,5 @@ def test_versions_accumulate(spark, tmp_path):
     publish.publish_version(spark.range(2).toDF("x"), root)
     publish.publish_version(spark.range(3).toDF("x"), root)
     assert publish.read_latest(spark, root).count() == 3
-    assert spark.read.parquet(f"{root}/version=1").count() == 2
+    assert spark.read.parquet(root).count() == 3  # a plain read does not see the replaced version
+    assert spark.read.parquet(f"{root}/_replaced/version=1").count() == 2  # which is kept
