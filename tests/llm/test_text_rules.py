@@ -29,6 +29,22 @@ def test_main_text(spark):
     assert (text[21], text[22], text[23]) == ("", "", "Call us\nend")
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    story = "<p>A long story about one thing.</p><div><p>It goes on here.</p></div>"
+    marked = f"<body><div><article><section>{story}</section></article></div></body>"
+    # made-up pages: one story at many addresses, and again with a date that changes
+    rows = [(i, f"http://a.example/{i}", marked) for i in range(12)]
+    rows += [(100 + i, f"http://b.example/{i}", f"<body><div>{story}</div><i>{i}</i></body>") for i in range(12)]
+    # a section's template on a few of many pages, and a line that fewer share by chance
+    rows += [(200 + i, f"http://c.example/{i}", f"<body>{'<div>Section</div>' * (i < 9)}{'<div>Chance</div>' * (i < 4)}"
+              f"<p>Page {i}</p></body>") for i in range(64)]
+    got = site_templates.page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    text = {row["page_id"]: row["text"] for row in got}
+    whole = "A long story about one thing.\nIt goes on here."
+    assert all(text[i] == whole and text[100 + i] == f"{whole}\n{i}" for i in range(12))
+    assert text[200] == "Chance\nPage 0" and text[208] == "Page 8"
+
+
 def _der(tag: int, content: bytes) -> bytes:
     size = len(content)
     return bytes([tag, size]) + content if size < 128 else bytes([tag, 0x82]) + size.to_bytes(2, "big") + content

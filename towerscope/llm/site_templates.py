@@ -1,8 +1,8 @@
 """Main text of web pages, with what a site repeats on its pages removed.
 
-Every element outside an article's own prose is hashed with all it contains.  An
-element that recurs on many pages of one host belongs to the site's template and is
-deleted.  Rules on tags and class names remove what is set apart as no part of the
+Every element that holds no prose of an article is hashed with all it contains.  An
+element that recurs on many pages of one host with different texts belongs to the
+site's template and is deleted; copies of a page count once.  Rules on tags and class names remove what is set apart as no part of the
 article but changes from page to page, such as adverts and reader comments.
 """
 
@@ -12,16 +12,20 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from towerscope.llm.common import Columns, map_batches
+from towerscope.llm.common import Columns, map_batches, stored
 
-#: Pages of a host that an element must occur on to be part of its template.
-TEMPLATE_PAGES = 10
+#: Different pages that an element must occur on to be part of a template, on the smallest
+#: hosts; on larger ones it is the square root of the host's number of different pages, so
+#: that chance repeats on a large site stay and the template of one of its sections goes.
+TEMPLATE_PAGES = 3
+#: Share of a page's text, longest lines first, that makes two pages copies of each other;
+#: the rest may be a date or a counter.
+COPIED_SHARE = 0.9
 #: Keys of the most frequent elements are spread over this many tasks.
 SALTS = 16
 
@@ -101,6 +105,10 @@ def _parsed(html: str | None) -> _TreeBuilder:
     return tree
 
 
+def _signed(code: int) -> int:
+    return code - 2 ** 64 if code >= 2 ** 63 else code
+
+
 def _hashed(root: _Element) -> dict[_Element, int]:
     """Signed hash of each element with all it contains, without following Python's call stack."""
     order, hashes = [root], {}
@@ -108,20 +116,37 @@ def _hashed(root: _Element) -> dict[_Element, int]:
         order += [part for part in element.parts if isinstance(part, _Element)]
     for element in reversed(order):
         inside = [part if isinstance(part, str) else f"\0{hashes[part]}\0" for part in element.parts]
-        code = xxh64_intdigest("".join([element.tag, "\1", *inside]))
-        hashes[element] = code - 2 ** 64 if code >= 2 ** 63 else code
+        hashes[element] = _signed(xxh64_intdigest("".join([element.tag, "\1", *inside])))
     return hashes
 
 
-def _may_be_template(element: _Element) -> bool:
-    """An article's prose is its own, even if other pages of the site carry the same."""
-    return bool(element.tag) and not (element.in_article and element.tag in _PROSE | {"article", "main"}) \
-        and element.tag not in ("html", "body")
+def _may_be_template(hashes: dict[_Element, int]) -> dict[_Element, int]:
+    """The elements without an article's prose, which is its own even if other pages of the
+    site carry the same.  ``hashes`` has every element after those inside it."""
+    with_prose = set()
+    for element in hashes:
+        if element in with_prose or element.in_article and element.tag in _PROSE | {"article", "main"}:
+            with_prose.add(element)
+            if not element.apart:
+                with_prose.add(element.parent)
+    return {element: code for element, code in hashes.items()
+            if element not in with_prose and element.tag not in ("", "html", "body")}
+
 
+def _content_hash(text: str) -> int:
+    """Signed hash of the longest lines of a page's text, the same for copies of the page."""
+    lines, size = sorted(text.split("\n"), key=lambda line: (-len(line), line)), 0
+    for i, line in enumerate(lines):
+        size += len(line)
+        if size >= COPIED_SHARE * (len(text) - len(lines) + 1):
+            return _signed(xxh64_intdigest("\n".join(lines[:i + 1])))
+    return 0
 
-def element_hashes(html: str | None) -> list[int]:
-    """Hashes of the elements of a page that may belong to its site's template."""
-    return sorted({code for element, code in _hashed(_parsed(html).root).items() if _may_be_template(element)})
+
+def page_elements(html: str | None) -> tuple[int, list[int]]:
+    """Hash of a page's content, and of its elements that may belong to its site's template."""
+    tree = _parsed(html)
+    return _content_hash(_text(tree, {}, frozenset())), sorted(set(_may_be_template(_hashed(tree.root)).values()))
 
 
 def main_text(html: str | None, template: set[int] = frozenset()) -> str:
@@ -130,7 +155,10 @@ def main_text(html: str | None, template: set[int] = frozenset()) -> str:
     A page that marks no article is taken whole.  Null, empty and text-free pages give "".
     """
     tree = _parsed(html)
-    hashes = _hashed(tree.root) if template else {}
+    return _text(tree, _may_be_template(_hashed(tree.root)) if template else {}, template)
+
+
+def _text(tree: _TreeBuilder, hashes: dict[_Element, int], template: set[int]) -> str:
     lines: list[str] = []
     block: list[str] = []
 
@@ -150,7 +178,7 @@ def main_text(html: str | None, template: set[int] = frozenset()) -> str:
         elif isinstance(part, str):
             if inside[-1].in_article or not tree.has_article:
                 block.append(part)
-        elif not part.apart and not (hashes.get(part) in template and _may_be_template(part)):
+        elif not part.apart and hashes.get(part) not in template:
             end_block()
             inside.append(part)
             todo += [None, *reversed(part.parts)]
@@ -164,31 +192,40 @@ def host_of(url: str | None) -> str:
 
 
 def site_elements(pages: DataFrame) -> DataFrame:
-    """``host``, ``element`` and ``page`` for each element that may be template; a page is
-    known by a hash of its address and content."""
+    """``host``, ``content`` and ``elements`` that may be template of each page, which is
+    known by a hash of its address and source."""
     def start():
         def work(batch: pa.RecordBatch) -> Iterator[Columns]:
-            found = [element_hashes(html) for html in batch.column("html").to_pylist()]
-            size = [len(row) for row in found]
-            hosts = [host_of(url) for url in batch.column("url").to_pylist()]
-            yield {"host": np.repeat(np.array(hosts, object), size), "element": [code for row in found for code in row],
-                   "page": np.repeat(batch.column("page").to_numpy(), size)}
+            found = [page_elements(html) for html in batch.column("html").to_pylist()]
+            yield {"page": batch.column("page"), "host": [host_of(url) for url in batch.column("url").to_pylist()],
+                   "content": [content for content, _ in found], "elements": [codes for _, codes in found]}
         return work
 
     keyed = pages.select("url", "html", F.xxhash64("url", "html").alias("page"))
-    return map_batches(keyed, "host string, element bigint, page bigint", start)
+    return map_batches(keyed, "page bigint, host string, content bigint, elements array<bigint>", start)
+
+
+def template_elements(sites: DataFrame) -> DataFrame:
+    """``host`` and ``element`` of every site's template."""
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    sizes = sites.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    return (sites.select("host", "content", F.explode("elements").alias("element")).distinct()
+            .groupBy("host", "element").agg(F.count("*").alias("found")).where(F.col("found") >= TEMPLATE_PAGES)
+            .withColumn("salt", F.pmod("element", F.lit(SALTS)).cast("int"))
+            .join(sizes.where(F.col("pages") >= TEMPLATE_PAGES).select("host", "pages", salts), ["host", "salt"])
+            .where("found >= sqrt(pages)").select("host", "element"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """page_id, url and ``text`` for each row of ``pages``.
 
-    Whole pages are read.  Repeated rows stay and each counts as a page of its host;
-    pages without a URL share the empty host.
+    Whole pages are read.  Repeated rows stay; pages without a URL share the empty host.
     """
-    elements = site_elements(pages)
-    recurring = (elements.groupBy("host", "element").count().where(F.col("count") >= TEMPLATE_PAGES)
-                 .select("host", "element", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    per_page = (elements.withColumn("salt", F.pmod("page", F.lit(SALTS)).cast("int"))
+    sites = stored(site_elements(pages), "site-elements")
+    recurring = template_elements(sites).select(
+        "host", "element", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    per_page = (sites.select("host", "page", F.explode("elements").alias("element"))
+                .withColumn("salt", F.pmod("page", F.lit(SALTS)).cast("int"))
                 .join(recurring, ["host", "element", "salt"])
                 .groupBy("page").agg(F.collect_set("element").alias("template")))
     keyed = pages.select("page_id", "url", "html", F.xxhash64("url", "html").alias("page"))
