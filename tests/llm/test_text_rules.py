@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import random
+import re
 
 from towerscope.llm import outliers, secrets, site_templates, toxicity, weak_quality
 from towerscope.llm.textstats import STATISTICS, text_statistics
@@ -70,6 +71,27 @@ def test_secrets_are_confirmed_by_structure(docs, no_docs):
     assert secrets.secret_findings(no_docs).count() == 0
 
 
+def test_keys_in_other_layouts():
+    # invented key material: the structures of keys around meaningless numbers
+    key = _der(0x30, b"".join(_der(0x02, bytes([i]) * 41) for i in range(1, 10)))
+    field = lambda content: len(content).to_bytes(4, "big") + content
+    ssh = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(b"p" * 51) + field(b"q" * 150)
+    wrapped = lambda data, end: end.join(re.findall(".{1,64}", base64.b64encode(data).decode()))
+    armoured = lambda body: f"-----BEGIN RSA PRIVATE KEY-----{body}-----END RSA PRIVATE KEY-----"
+    for end in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", '\\n" +\n  "', '"\n"'):
+        text = armoured(end + wrapped(key, end) + end)
+        assert secrets.redact(f'{{"key": "{text}"}} rest') == '{"key": "[secret]"} rest'
+        for data in (key, ssh):
+            assert secrets.redact(f"see{end}{wrapped(data, end)}{end}Then more") == f"see{end}[secret]{end}Then more"
+    for end in ("\n", "\\n"):
+        head = f"{end}Proc-Type: 4,ENCRYPTED{end}DEK-Info: AES-128-CBC,0A1B2C3D{end}{end}"
+        assert secrets.redact(f"a {armoured(head + wrapped(b'unreadable bytes' * 20, end) + end)} b-c") == "a [secret] b-c"
+    assert secrets.find_secrets(armoured("\nno key - only words\n")) == []
+    two = f"{base64.b64encode(key).decode()}\n{base64.b64encode(key).decode()}"
+    assert secrets.redact(two) == "[secret]\n[secret]"
+    assert secrets.find_secrets(wrapped(b"z" + key, "\n")) == []
+
+
 def test_statistics():
     stat = dict(zip(STATISTICS, text_statistics("a b c d e\na b c d e\n\nX # é")))
     assert (stat["n_words"], stat["word_chars"], stat["n_symbols"], stat["n_dup_lines"], stat["n_repeat_words"]) == (13, 13, 1, 1, 10)

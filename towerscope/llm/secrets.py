@@ -29,11 +29,22 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
                      r"""([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([^-]*)(?:-----END [A-Z0-9 ]*PRIVATE KEY-----)?")
-_BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
+#: A line break within a key: a real one, also between the quoted lines of source code, or an escaped one.
+_BREAK = r"""(?:(?:\\+[nrt])*(?:["'][\x20\t]*[+.,]?|\\)?[\x20\t]*\r?\n[\x20\t]*["']?|(?:\\+[nrt])+)"""
+_BREAKS = re.compile(_BREAK)
+_PEM_HEADER = r"""[\s"']*(?:\\+[nrt][\s"'+]*)*[A-Z][A-Za-z0-9]*(?:-[A-Za-z0-9]+)*:\x20[^\n\\]*"""
+_PEM_HEADERS = re.compile(f"(?:{_PEM_HEADER})+")
+#: A key up to its END line, or up to the next hyphen if it has none.
+_PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----(?:((?:[^-]|-(?!----))*+)-----END [A-Z0-9 ]*PRIVATE KEY-----"
+                  rf"|((?:{_PEM_HEADER})*[^-]*))")
+#: One or more lines of base64, the first of them long; an escape before them is no part of them.
+_BASE64 = re.compile(rf"(?:\\+[nrt])*([A-Za-z0-9+/]{{40,}}(?:{_BREAK}[A-Za-z0-9+/]+)*={{0,2}})")
 _HEX_CODE = re.compile(r"(?:[0-9A-Fa-f]{2}){32,}")
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
+_OPENSSH = b"openssh-key-v1\0"
+_WIRE_NAMES = (b"ssh-", b"ecdsa-sha2-")
+
 Span = tuple[int, int, str]
 
 
@@ -81,14 +92,14 @@ def is_der_key(data: bytes) -> bool:
 def is_wire_key(data: bytes) -> bool:
     """An SSH key: its private format's magic, or length-prefixed fields that fill
     the bytes exactly and start with an algorithm name."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(_OPENSSH):
         return True
     fields, at = [], 0
     while at + 4 <= len(data):
         size = int.from_bytes(data[at:at + 4], "big")
         fields.append(data[at + 4:at + 4 + size])
         at += 4 + size
-    return at == len(data) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-sha2-"))
+    return at == len(data) and len(fields) >= 2 and fields[0].startswith(_WIRE_NAMES)
 
 
 def is_signed_token(token: str) -> bool:
@@ -104,6 +115,62 @@ def _holds_key(data: bytes) -> bool:
     return is_der_key(data) or is_wire_key(data)
 
 
+def _is_pem_key(body: str) -> bool:
+    """Whether the lines between BEGIN and END hold a key.  Of one encrypted as a whole only
+    the size can be told: full cipher blocks."""
+    headers = _PEM_HEADERS.match(body)
+    code = _BREAKS.sub("", body[headers.end():] if headers else body)
+    data = _decode_base64(re.sub(r"[^A-Za-z0-9+/]", "", code))
+    return _holds_key(data) or bool(headers and "ENCRYPTED" in headers[0] and data and len(data) % 8 == 0)
+
+
+def _openssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH private key at the start of ``data``: its magic, three fields,
+    the number of keys, and a field for each public key and one for all private ones."""
+    def after(at: int, fields: int) -> int:
+        while fields and at < len(data):
+            at, fields = at + 4 + int.from_bytes(data[at:at + 4], "big"), fields - 1
+        return at
+
+    at = after(len(_OPENSSH), 3)
+    return after(at + 4, int.from_bytes(data[at:at + 4], "big") + 1)
+
+
+def _key_end(lines: list[str], at: int) -> int:
+    """End of the base64 lines from ``at`` on that hold one key, 0 if none starts there."""
+    head, size = _decode_base64(lines[at][:32]), 0
+    full = at + 1
+    if head.startswith(_OPENSSH) or head[4:].startswith(_WIRE_NAMES):
+        while full < len(lines) and len(lines[full]) == len(lines[at]):
+            full += 1
+        if head.startswith(_OPENSSH):
+            size = _openssh_size(_decode_base64("".join(lines[at:full + 1])))
+    elif head[:1] == b"\x30" and head[1] > 0x80:
+        width = head[1] & 0x7F
+        size = 2 + width + int.from_bytes(head[2:2 + width], "big")
+    chars, end = 0, at
+    while end < len(lines) and chars < -(-size * 4 // 3):  # the key's own length tells where it ends
+        chars, end = chars + len(lines[end].rstrip("=")), end + 1
+    ends = [end] if size and chars == -(-size * 4 // 3) else []
+    if not size:
+        ends += [full + 1, full]
+    return next((end for end in [*ends, at + 1] if end <= len(lines)
+                 and _holds_key(_decode_base64("".join(lines[at:end])))), 0)
+
+
+def _encoded_keys(text: str, start: int, end: int) -> Iterator[Span]:
+    """Keys in consecutive lines of base64, each on one line or wrapped over several."""
+    breaks = [m.span() for m in _BREAKS.finditer(text, start, end)]
+    starts, ends = [start, *(b for _, b in breaks)], [*(a for a, _ in breaks), end]
+    lines = [text[a:b] for a, b in zip(starts, ends)]
+    at = 0
+    while at < len(lines):
+        found = _key_end(lines, at) if len(lines[at]) >= 40 else 0
+        if found:
+            yield starts[at], ends[found - 1], "encoded_key"
+        at = found or at + 1
+
+
 def find_secrets(text: str | None) -> list[Span]:
     """(start, end, kind) of every finding, in code points, by start and then kind.
 
@@ -120,8 +187,8 @@ def find_secrets(text: str | None) -> list[Span]:
     found += [(*m.span(), "hex") for m in _HEX.finditer(text)]
     if "PRIVATE KEY-----" in text:
         found += [(*m.span(), "private_key") for m in _PEM.finditer(text)
-                  if _holds_key(_decode_base64(m[1]))]
-    found += [(*m.span(), "encoded_key") for m in _BASE64.finditer(text) if _holds_key(_decode_base64(m[0]))]
+                  if _is_pem_key(m[1] or m[2] or "")]
+    found += [span for m in _BASE64.finditer(text) for span in _encoded_keys(text, *m.span(1))]
     found += [(*m.span(), "encoded_key") for m in _HEX_CODE.finditer(text)
               if _holds_key(bytes.fromhex(m[0]))]
     if "eyJ" in text:
