@@ -82,7 +82,7 @@ def suffix_runs(data: np.ndarray) -> dict[str, np.ndarray]:
 
     ``first`` and ``last`` are the places where the run's passages start, ``sample`` the
     sample's hash, ``context`` that of all bytes of the run, and ``recurs`` tells that
-    the sample occurs twice within a passage, which may then equal another of its run.
+    the sample occurs at several places of the run, whose passages may then equal each other.
     """
     ranks = Ranks(data)
     n = len(data) - SAMPLE + 1
@@ -93,6 +93,8 @@ def suffix_runs(data: np.ndarray) -> dict[str, np.ndarray]:
     recurs = (least ^ other) & _PLACE != _PLACE
     sample = least >> np.uint64(9)
     new = np.concatenate([[True], (sample[1:] != sample[:-1])])
+    # one place leaves the passage just as the next enters it
+    recurs[1:] |= ~new[1:] & (((least[1:] ^ least[:-1]) & _PLACE) != 0)
     new[::4096] = True  # a text of one repeated word is a single run
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(sample)) - 1
