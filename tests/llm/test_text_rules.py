@@ -129,7 +129,7 @@ def test_outliers_are_judged_by_group(spark, no_docs):
 
 def test_toxicity_chain_on_held_out_documents(spark, no_docs):
     rng = random.Random(8)
-    words = [word for marks in toxicity.CATEGORY_WORDS.values() for word in marks]
+    words = ["idiot", "moron", "loser", "clown", "scum", "stupid", "trash", "worthless", "pathetic", "disgusting"]
     toxic = [i % 4 == 0 for i in range(800)]
     texts = [f"{sentence(rng)} {rng.choice(words) if bad else ''} {sentence(rng)}" for bad in toxic]
     docs = spark.createDataFrame([*rows_of(texts), (9000, None, *([None] * 7))], SCHEMA)
@@ -140,3 +140,26 @@ def test_toxicity_chain_on_held_out_documents(spark, no_docs):
     unlabelled = toxicity.train(docs, labels.limit(0))
     assert not toxicity.toxicity_scores(docs, unlabelled).where("is_toxic").count()
     assert toxicity.toxicity_scores(no_docs, unlabelled).count() == 0
+
+
+def test_toxicity_kinds_are_learnt_in_every_language(spark):
+    rng = random.Random(9)
+    # invented words of two languages; in each, the first two go together and so do the others
+    marks = {"en": (("zuvva", "zuvvo"), ("yirrq", "yorrq")), "fr": (("xêlva", "xêlvo"), ("wûrzi", "wûrzo"))}
+    rows = []
+    for i in range(800):
+        lang = ("en", "fr")[i % 2]
+        bad = " ".join(marks[lang][i // 8 % 2]) if i % 8 < 2 else ""
+        rows.append((i, f"{sentence(rng)} {bad} {sentence(rng)}", lang, i % 8 < 2))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, bad boolean")
+    labels = docs.where("doc_id < 600").selectExpr("doc_id", "1 AS quality", "int(bad) AS toxic")
+    scores = toxicity.toxicity_scores(docs, toxicity.train(docs, labels)).where("doc_id >= 600").collect()
+    kinds = {}
+    for row in scores:
+        i = row["doc_id"]
+        if i % 8 < 2:
+            kinds.setdefault((i % 2, i // 8 % 2), set()).add((row["p_kind_1"] > 0.5, row["p_kind_2"] > 0.5))
+        else:
+            assert row["p_kind_1"] < 0.5 and row["p_kind_2"] < 0.5
+    for lang in (0, 1):
+        assert sorted([*kinds[lang, 0], *kinds[lang, 1]]) == [(False, True), (True, False)]

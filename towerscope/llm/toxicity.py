@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from towerscope.llm.common import Columns, map_batches
 from towerscope.llm.linear import LinearScorer, Sample, fit
 
-#: Words that mark a category; a labelled toxic text with one of them belongs to it.
-CATEGORY_WORDS = {
-    "insult": ("idiot", "moron", "loser", "clown", "scum"),
-    "contempt": ("stupid", "trash", "worthless", "pathetic", "disgusting"),
-}
+#: Kinds of toxic text, told apart by which of its language's marked words it holds.
+KINDS = ("kind_1", "kind_2")
+#: Standard errors by which a word must be more frequent in a language's toxic texts to be marked.
+MARK_EVIDENCE = 3.0
 #: Labelled rows that the chain is fitted on, at most.
 TRAINING_ROWS = 8_000
 FOLDS = 3
@@ -82,27 +81,60 @@ def fit_chain(texts: list[np.ndarray], targets: dict[str, np.ndarray]) -> Toxici
     return ToxicityChain(list(targets), scorers)
 
 
+def kinds_of(words: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Labels of KINDS for labelled texts of one language, one row per text.
+
+    The marked words are divided into two groups that go together least.  A toxic text
+    belongs to the kind of each group that it holds a word of, and half to both without any.
+    """
+    rows = np.repeat(np.arange(len(words)), [len(row) for row in words])
+    names, column = np.unique(np.concatenate([*words, np.empty(0, np.int64)]), return_inverse=True)
+    n_toxic, n_other = max(toxic.sum(), 1), max((1 - toxic).sum(), 1)
+    in_toxic = np.bincount(column, toxic[rows], len(names)) / n_toxic
+    in_other = np.bincount(column, 1 - toxic[rows], len(names)) / n_other
+    error = np.sqrt(((in_toxic + in_other) / 2 + 1 / len(words)) * (1 / n_toxic + 1 / n_other))
+    evidence = (in_toxic - in_other) / error
+    marks = np.flatnonzero(evidence >= MARK_EVIDENCE)
+    place = np.full(len(names), -1)
+    place[marks] = np.arange(len(marks))
+    known = place[column] >= 0
+    held = np.zeros((len(words), len(marks)), np.float32)
+    held[rows[known], place[column[known]]] = 1
+    first = np.ones(len(marks), bool)
+    if len(marks) > 1:
+        among = held[toxic > 0]
+        among = among - among.mean(axis=0) - among.mean(axis=1, keepdims=True) + among.mean()
+        direction = np.linalg.eigh(among.T @ among)[1][:, -1]
+        first = direction * direction[evidence[marks].argmax()] >= 0
+    found = np.column_stack([held[:, first].any(axis=1), held[:, ~first].any(axis=1)])
+    return toxic[:, None] * np.where(found.any(axis=1, keepdims=True), found, 0.5)
+
+
 def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityChain:
     """A chain fitted on at most ``training_rows`` labelled documents, chosen by a hash of
-    their id.  Categories are those of CATEGORY_WORDS, then ``toxic`` itself."""
+    their id.  Categories are KINDS, learnt from the labels in every language, then
+    ``toxic`` itself."""
     chosen = (labels.select("doc_id", "toxic").where("doc_id is not null and toxic is not null")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(training_rows))
 
     def start():
         def work(batch: pa.RecordBatch) -> Iterator[Columns]:
-            yield {"doc_id": batch.column("doc_id"), "toxic": batch.column("toxic"),
+            yield {"doc_id": batch.column("doc_id"), "toxic": batch.column("toxic"), "lang": batch.column("lang"),
                    "words": [word_hashes(text) for text in batch.column("text").to_pylist()]}
         return work
 
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = map_batches(labelled, "doc_id bigint, toxic int, words array<bigint>", start).toArrow()
+    labelled = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
+    rows = map_batches(labelled, "doc_id bigint, toxic int, lang string, words array<bigint>", start).toArrow()
     order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")  # the same model whatever the task order
     column = rows["words"].combine_chunks()
     words = [column[int(i)].values.to_numpy() for i in order]
     toxic = (rows["toxic"].to_numpy()[order] > 0).astype(float)
-    targets = {name: toxic * [np.isin([crc32(word.encode()) for word in marks], row).any() for row in words]
-               for name, marks in CATEGORY_WORDS.items()} if words else dict.fromkeys(CATEGORY_WORDS, toxic)
-    return fit_chain(words, targets | {"toxic": toxic})
+    langs = np.array([lang or "" for lang in rows["lang"].to_pylist()], object)[order]
+    kinds = np.zeros((len(words), len(KINDS)))
+    for lang in set(langs):
+        chosen = np.flatnonzero(langs == lang)
+        kinds[chosen] = kinds_of([words[i] for i in chosen], toxic[chosen])
+    return fit_chain(words, dict(zip(KINDS, kinds.T)) | {"toxic": toxic})
 
 
 def toxicity_scores(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
