@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from towerscope.llm import (decontamination, length_histogram, outliers, packing, repeated_passages, secrets, simhash,
-                            site_templates, toxicity, weak_quality)
+from towerscope.llm import (decontamination, length_histogram, nearest_vectors as vectors, outliers, packing,
+                            repeated_passages, secrets, simhash, site_templates, token_alignment, toxicity, weak_quality)
 from towerscope.llm.tokens import tokenizer_path
 
 
@@ -74,3 +74,14 @@ def toxicity_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and group of near-duplicates of every document."""
     return simhash.digest(simhash.near_duplicates(_table(spark, data_dir, "documents")))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return token_alignment.alignment_digest(_table(spark, data_dir, "documents"), *token_alignment.tokenizer_paths())
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    return vectors.nearest_neighbours(_table(spark, data_dir, "embeddings"), "vec_id", "embedding",
+                                      F.col("id") % 100 == 0)
