@@ -7,6 +7,8 @@ import json
 import random
 import re
 
+import pytest
+
 from towerscope.llm import outliers, secrets, site_templates, toxicity, weak_quality
 from towerscope.llm.textstats import STATISTICS, text_statistics
 
@@ -30,6 +32,28 @@ def test_main_text(spark):
     assert (text[21], text[22], text[23]) == ("", "", "Call us\nend")
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single has-sidebar"><article><p>{0}</p></article></body>',
+    '<main class="content with-sidebar"><p>{0}</p></main>',
+    '<article class="post comments-open"><p>{0}</p></article><div class="comments"><p>First!</p></div>',
+    '<div class="ad-free"><p>{0}</p></div>',
+    '<body><form action="/"><input name="q"><div><p>{0}</p></div></form></body>',
+    '<form><article><p>{0}</p><form><p>Name</p></form></article></form>',
+    '<div class="sidebar-layout menu"><header><article><p>{0}</p></article></header></div>',
+    '<article><p>{0}</p></article><article class="card"><p>Read next</p></article>',
+    '<aside><article><p>Short</p></article></aside><main><p>Intro</p><article><p>{0}</p></article></main>',
+])
+def test_the_article_stays_whatever_holds_it(page):
+    prose = "A long enough article about towers and the weather around them."
+    assert site_templates.main_text(page.format(prose)) == prose
+
+
+def test_very_long_and_deep_pages():
+    prose = "word " * 200_000
+    page = "<div>" * 5_000 + f"<p>{prose}</p>" + "</div>" * 5_000
+    assert site_templates.main_text(page) == prose.strip()
+
+
 def test_copies_of_a_page_are_no_template(spark):
     story = "<p>A long story about one thing.</p><div><p>It goes on here.</p></div>"
     marked = f"<body><div><article><section>{story}</section></article></div></body>"

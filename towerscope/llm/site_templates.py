@@ -2,8 +2,9 @@
 
 Every element that holds no prose of an article is hashed with all it contains.  An
 element that recurs on many pages of one host with different texts belongs to the
-site's template and is deleted; copies of a page count once.  Rules on tags and class names remove what is set apart as no part of the
-article but changes from page to page, such as adverts and reader comments.
+site's template and is deleted; copies of a page count once.  Rules on tags and class
+names find the article and remove what is set apart from it but changes from page to
+page, such as adverts and reader comments.
 """
 
 from __future__ import annotations
@@ -40,6 +41,10 @@ _APART_NAMES = frozenset(
     "ad ads advert advertisement sponsored promo banner cookie cookies consent notice popup modal newsletter "
     "subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments disqus share "
     "sharing social related contentinfo complementary search".split())
+#: Words that make such a name say whether something is there, as in has-sidebar or comments-open.
+_STATES = frozenset("has with no without free open opened closed enabled disabled".split())
+#: Share of the longest article's text that another one needs to count as more than a teaser.
+ARTICLE_SHARE = 1 / 3
 #: An open element that a new one of the same kind closes.
 _CLOSED_BY = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
               "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
@@ -47,19 +52,40 @@ _NAME_WORD = re.compile(r"[a-z0-9]+")
 
 
 class _Element:
-    __slots__ = ("tag", "apart", "in_article", "parent", "parts")
+    __slots__ = ("tag", "apart", "in_article", "holds_article", "parent", "parts")
 
-    def __init__(self, tag: str, apart: bool, in_article: bool, parent: _Element | None):
-        self.tag, self.apart, self.in_article, self.parent = tag, apart, in_article, parent
+    def __init__(self, tag: str, apart: bool, parent: _Element | None):
+        self.tag, self.apart, self.parent = tag, apart, parent
+        self.in_article = self.holds_article = False
         self.parts: list[_Element | str] = []
 
+    def inside_apart(self) -> bool:
+        element = self
+        while element is not None and not element.apart:
+            element = element.parent
+        return element is not None
+
+
+def _in_order(root: _Element) -> list[_Element]:
+    """All elements, each after the one around it, without following Python's call stack."""
+    order = [root]
+    for element in order:
+        order += [part for part in element.parts if isinstance(part, _Element)]
+    return order
+
+
+def _sets_apart(name: str) -> bool:
+    """Whether a class, id or role marks what is no part of the article."""
+    words = set(_NAME_WORD.findall(name))
+    return not words.isdisjoint(_APART_NAMES) and words.isdisjoint(_STATES)
+
 
 class _TreeBuilder(HTMLParser):
     """Tree of block elements; inline markup is dropped and its text kept in place."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = self.open = _Element("", False, False, None)
+        self.root = self.open = _Element("", False, None)
         self.has_article = False
 
     def handle_starttag(self, tag, attrs):
@@ -71,21 +97,43 @@ class _TreeBuilder(HTMLParser):
         closed = _CLOSED_BY.get(tag, {"p"})
         while self.open.tag in closed:
             self.open = self.open.parent
-        names = {word for key, value in attrs if key in ("class", "id", "role") and value
-                 for word in _NAME_WORD.findall(value.lower())}
-        apart = tag in _NO_TEXT or tag in _APART or not names.isdisjoint(_APART_NAMES) \
-            or tag == "header" and not self.open.in_article
-        article = tag in ("article", "main") and not apart
-        self.has_article |= article and not self._inside_apart()
-        element = _Element(tag, apart, article or self.open.in_article, self.open)
+        apart = tag in _NO_TEXT or tag in _APART or tag not in ("html", "body") and any(
+            _sets_apart(name) for key, value in attrs if key in ("class", "id", "role") and value
+            for name in value.lower().split())
+        element = _Element(tag, apart, self.open)
         self.open.parts.append(element)
         self.open = element
 
-    def _inside_apart(self) -> bool:
-        element = self.open
-        while element is not None and not element.apart:
-            element = element.parent
-        return element is not None
+    def close(self):
+        super().close()
+        self._find_article()
+
+    def _find_article(self):
+        """Mark what lies in the page's article, and keep every element that holds it.
+
+        The article is the longest ``article`` element, or else ``main``; shorter ones are teasers.
+        Without either, a form around most of the page is no form to fill in.
+        """
+        order, size = _in_order(self.root), {}
+        for element in reversed(order):
+            size[element] = 0 if element.tag in _NO_TEXT else sum(
+                len(part.strip()) if isinstance(part, str) else 0 if part.apart and part.tag != "form" else size[part]
+                for part in element.parts)
+        marked = [element for element in order if element.tag == "article"] or [
+            element for element in order if element.tag == "main"]
+        longest = max((size[element] for element in marked), default=0)
+        self.has_article = longest > 0
+        if self.has_article:
+            articles = {element for element in marked if size[element] == longest
+                        or size[element] >= ARTICLE_SHARE * longest and not element.inside_apart()}
+        else:
+            articles = {element for element in order if element.tag == "form" and 2 * size[element] > size[self.root]}
+        for element in articles:
+            while element is not None and element.tag not in _NO_TEXT:
+                element.apart, element.holds_article, element = False, True, element.parent
+        for element in order[1:]:
+            element.in_article = self.has_article and element in articles or element.parent.in_article
+            element.apart |= element.tag == "header" and not element.in_article and not element.holds_article
 
     def handle_endtag(self, tag):
         element = self.open
@@ -110,27 +158,35 @@ def _signed(code: int) -> int:
 
 
 def _hashed(root: _Element) -> dict[_Element, int]:
-    """Signed hash of each element with all it contains, without following Python's call stack."""
-    order, hashes = [root], {}
-    for element in order:
-        order += [part for part in element.parts if isinstance(part, _Element)]
-    for element in reversed(order):
+    """Signed hash of each element with all it contains."""
+    hashes = {}
+    for element in reversed(_in_order(root)):
         inside = [part if isinstance(part, str) else f"\0{hashes[part]}\0" for part in element.parts]
         hashes[element] = _signed(xxh64_intdigest("".join([element.tag, "\1", *inside])))
     return hashes
 
 
-def _may_be_template(hashes: dict[_Element, int]) -> dict[_Element, int]:
-    """The elements without an article's prose, which is its own even if other pages of the
-    site carry the same.  ``hashes`` has every element after those inside it."""
+def _may_be_template(tree: _TreeBuilder) -> dict[_Element, int]:
+    """Hashes of the elements whose text counts unless they recur on the site.
+
+    Left out are those with an article's prose, which is its own even if other pages carry the
+    same, and those that the rules on tags and names drop anyway.  In the hashes, an element
+    comes after those inside it.
+    """
+    hashes = _hashed(tree.root)
     with_prose = set()
     for element in hashes:
         if element in with_prose or element.in_article and element.tag in _PROSE | {"article", "main"}:
             with_prose.add(element)
             if not element.apart:
                 with_prose.add(element.parent)
+    dropped = set()
+    for element in reversed(hashes):
+        if element.apart or element.parent in dropped:
+            dropped.add(element)
     return {element: code for element, code in hashes.items()
-            if element not in with_prose and element.tag not in ("", "html", "body")}
+            if element not in with_prose and element not in dropped and element.tag not in ("", "html", "body")
+            and (element.in_article or not tree.has_article)}
 
 
 def _content_hash(text: str) -> int:
@@ -146,7 +202,7 @@ def _content_hash(text: str) -> int:
 def page_elements(html: str | None) -> tuple[int, list[int]]:
     """Hash of a page's content, and of its elements that may belong to its site's template."""
     tree = _parsed(html)
-    return _content_hash(_text(tree, {}, frozenset())), sorted(set(_may_be_template(_hashed(tree.root)).values()))
+    return _content_hash(_text(tree, {}, frozenset())), sorted(set(_may_be_template(tree).values()))
 
 
 def main_text(html: str | None, template: set[int] = frozenset()) -> str:
@@ -155,7 +211,7 @@ def main_text(html: str | None, template: set[int] = frozenset()) -> str:
     A page that marks no article is taken whole.  Null, empty and text-free pages give "".
     """
     tree = _parsed(html)
-    return _text(tree, _may_be_template(_hashed(tree.root)) if template else {}, template)
+    return _text(tree, _may_be_template(tree) if template else {}, template)
 
 
 def _text(tree: _TreeBuilder, hashes: dict[_Element, int], template: set[int]) -> str:
