@@ -14,6 +14,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     ends = symbols == 0
     n, n_ends = len(symbols), int(ends.sum())
     rank = np.where(ends, np.cumsum(ends) - 1, symbols.astype(np.int64) + n_ends - 1)
+    rank = np.unique(rank, return_inverse=True)[1]  # word numbers may exceed the length of the text
     width = 1
     while True:
         next_rank = np.zeros(n, np.int64)
