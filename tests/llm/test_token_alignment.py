@@ -26,8 +26,9 @@ def test_pieces_of_any_length_give_all_overlaps():
         assert set(a[got.a_closes]) == set(b[got.b_closes]) == set(a) & set(b)
 
 
-def slow_alignments(texts, byte_file, piece_file):
-    """Both token sequences of each text, with every pair of tokens compared."""
+def slow_alignments(texts, rank_file, piece_file):
+    """Both token sequences of each text, walked token by token; the other file of the same vocabulary gives the ids."""
+    byte_file = rank_file.replace(".tiktoken", ".json")
     tokenizer, model = Tokenizer.from_file(byte_file), sentencepiece.SentencePieceProcessor(model_file=piece_file)
     tokenizer.encode_special_tokens = True
     results = []

@@ -23,12 +23,12 @@ import sentencepiece
 from pyspark.errors import PySparkValueError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from towerscope.llm.common import map_batches, stored
+from towerscope.llm.tokens import RANK_FILE, byte_encoding
 
 #: Files of the tokenizers in the folder TOKENIZER_DIR names: byte-level BPE, and pieces with byte fallback.
-BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+BYTE_FILE, PIECE_FILE = RANK_FILE, "piece_bpe_32k.model"
 #: Steps of the merge in one piece of its path.
 PIECE_STEPS = 64
 #: Characters of text merged at once, and tokens of words that a worker remembers.
@@ -90,17 +90,15 @@ class PairEncoder:
     """
 
     def __init__(self, byte_file: str, piece_file: str):
-        self._bytes = Tokenizer.from_file(byte_file)
-        self._bytes.encode_special_tokens = True
-        vocabulary = self._bytes.get_vocab(with_added_tokens=True)
-        lengths = [0] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():  # one character stands for one byte
-            lengths[number] = len(token)
+        self._bytes, vocabulary = byte_encoding(byte_file)
+        self._a_bytes = [0] * (max(vocabulary.values()) + 1)
+        for token, number in vocabulary.items():
+            self._a_bytes[number] = len(token)
         self._pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         model = self._pieces
         self._piece_bytes = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
                              else model.id_to_piece(i).replace("▁", " ").encode() for i in range(len(model))]
-        self.a, self.b = _Side(lengths), _Side([len(piece) for piece in self._piece_bytes])
+        self.a, self.b = _Side(self._a_bytes), _Side([len(piece) for piece in self._piece_bytes])
         self._word: dict[str, int] = {}
         self._changed: set[int] = set()
 
@@ -111,42 +109,44 @@ class PairEncoder:
         self.b.forget()
 
     def _learn(self, words: list[str]) -> None:
-        a = self._bytes.encode_batch_fast(words, add_special_tokens=False)
         b = self._pieces.encode(["\n" + word for word in words], num_threads=1)  # after a line feed no space is added
-        for word, a_tokens, b_tokens in zip(words, a, b):
+        for word, b_ids in zip(words, b):
             number = self._word[word] = len(self._word)
-            a_ids, b_ids = a_tokens.ids, b_tokens[2:]
+            a_ids, b_ids = self._bytes.encode_ordinary(word), b_ids[2:]
             self.a.add(a_ids)
             self.b.add(b_ids)
             text = word.encode()
-            if b"".join(map(self._piece_bytes.__getitem__, b_ids)) != text or self.a.token_bytes[a_ids].sum() != len(text):
+            if (b"".join(map(self._piece_bytes.__getitem__, b_ids)) != text
+                    or sum(map(self._a_bytes.__getitem__, a_ids)) != len(text)):
                 self._changed.add(number)
 
     def encode(self, texts: list[str | None]) -> Tokens:
         """Tokens of all texts; none for one that is null, empty or changed by a tokenizer."""
         if len(self.a.ids) > CACHED_TOKENS:
             self._forget()
-        split = []
+        words: list[str] = []
+        bounds = [0]
         for text in texts:
-            text = f" {text}" if text else ""
-            if not text:
-                split.append([])
-            elif _ADJACENT_SPACE.search(text):
-                split.append([text])
-            else:
-                split.append([word for word in text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if word])
-        unknown = list(dict.fromkeys(word for words in split for word in words if word not in self._word))
+            if text:
+                text = f" {text}"
+                words += [text] if _ADJACENT_SPACE.search(text) else (
+                    text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0"))
+            bounds.append(len(words))
+        unknown = set(words).difference(self._word)
         if unknown:
-            self._learn(unknown)
-        numbers = [list(map(self._word.__getitem__, words)) for words in split]
+            self._learn(list(unknown))
+        numbers = np.fromiter(map(self._word.__getitem__, words), np.int64, len(words))
+        starts = np.array(bounds)
         if self._changed:
-            numbers = [[] if self._changed.intersection(words) else words for words in numbers]
-        words = np.array([number for of_text in numbers for number in of_text], np.int64)
-        word_starts = np.concatenate([[0], np.cumsum([len(of_text) for of_text in numbers])]).astype(np.int64)
-        a, a_counts = self.a.tokens(words)
-        b, b_counts = self.b.tokens(words)
-        starts = [np.concatenate([[0], np.cumsum(counts)])[word_starts] for counts in (a_counts, b_counts)]
-        return Tokens(a, b, np.cumsum(self.a.token_bytes[a]), np.cumsum(self.b.token_bytes[b]), *starts)
+            changed = np.concatenate([[0], np.cumsum(np.isin(numbers, list(self._changed)))])
+            sizes = np.diff(starts)
+            whole = changed[starts[1:]] == changed[starts[:-1]]
+            numbers = numbers[np.repeat(whole, sizes)]
+            starts = np.concatenate([[0], np.cumsum(sizes * whole)])
+        a, a_counts = self.a.tokens(numbers)
+        b, b_counts = self.b.tokens(numbers)
+        a_starts, b_starts = (np.concatenate([[0], np.cumsum(counts)])[starts] for counts in (a_counts, b_counts))
+        return Tokens(a, b, np.cumsum(self.a.token_bytes[a]), np.cumsum(self.b.token_bytes[b]), a_starts, b_starts)
 
 
 @lru_cache(maxsize=1)

@@ -21,6 +21,8 @@ from pyspark.errors import PySparkValueError
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                  r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: A text that holds this string gets the id of the special token there.
+END_OF_TEXT = "<|endoftext|>"
 #: Pieces a worker remembers; beyond that it starts afresh.
 CACHED_PIECES = 500_000
 
@@ -37,14 +39,19 @@ def tokenizer_path(path: str | None = None) -> str:
     return os.path.join(folder, RANK_FILE)
 
 
+def byte_encoding(path: str) -> tuple[tiktoken.Encoding, dict[bytes, int]]:
+    """The encoding of a vocabulary file, and the id of every token but the special one, which follows them."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: len(ranks)}), ranks
+
+
 class TextEncoder:
-    """Encodes texts to int32 arrays of token ids; special tokens are plain text."""
+    """Encodes texts to int32 arrays of token ids."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                           special_tokens={})
+        self._encoding, _ = byte_encoding(path)
         self._forget()
 
     def _forget(self) -> None:
@@ -52,10 +59,15 @@ class TextEncoder:
         self._ids = array("i")
         self._starts = array("q", [0])
 
+    def _encode(self, text: str) -> list[int]:
+        if END_OF_TEXT in text:
+            return self._encoding.encode(text, allowed_special="all")
+        return self._encoding.encode_ordinary(text)
+
     def _learn(self, pieces: set[str]) -> None:
         for piece in pieces:
             self._piece[piece] = len(self._piece)
-            self._ids.extend(self._encoding.encode_ordinary(piece))
+            self._ids.extend(self._encode(piece))
             self._starts.append(len(self._ids))
 
     def _pieces(self, text: str) -> np.ndarray:
@@ -72,7 +84,7 @@ class TextEncoder:
 
     def _length(self, text: str) -> int:
         if _ADJACENT_SPACE.search(text):
-            return len(self._encoding.encode_ordinary(text))
+            return len(self._encode(text))
         if len(self._piece) > CACHED_PIECES:
             self._forget()
         pieces = self._pieces(text)
@@ -84,7 +96,7 @@ class TextEncoder:
     def encode(self, text: str) -> np.ndarray:
         """Token ids of one text."""
         if _ADJACENT_SPACE.search(text):
-            return np.array(self._encoding.encode_ordinary(text), np.int32)
+            return np.array(self._encode(text), np.int32)
         if len(self._piece) > CACHED_PIECES:
             self._forget()
         pieces = self._pieces(text)
