@@ -18,7 +18,10 @@ from towerscope.sources import telemetry, weather
 def test_only_a_single_object_is_decoded(spark):
     good = '{"tower_id": 7, "latency_ms": 30}'
     rows = [(good, False), (f" {good}\n", False), ("{}", False), (f"{good} trailing", True), (good * 2, True),
-            (f"{good}, {good}", True), (f"{good}] [{good}", True), ("", True), ("null", True), ("[1]", True)]
+            (f"{good}, {good}", True), (f"{good}] [{good}", True), ("", True), ("null", True), ("[1]", True),
+            ('{"tower_id":2},"b":{"tower_id":3}', True), ('{"tower_id":4},"value":{"tower_id":5}', True),
+            ('{"tower_id":4},{"_check":"1"}', True), ('{"tower_id":4},{"_check":"1"}] [{}', True), ('"a":1', True),
+            ('{"latency_ms": NaN, "extra": {"a": [1, {}]}}', False), ("{", True), ("5", True), ("{},", True), (",{}", True)]
     messages = spark.createDataFrame([(0, i, None, p) for i, (p, _) in enumerate(rows)],
                                      "partition int, offset bigint, published_at timestamp, payload string")
     got = telemetry.decode(messages).orderBy("offset").select("corrupt").collect()

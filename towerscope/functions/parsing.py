@@ -46,13 +46,15 @@ def to_integral(c: Column | str, t: T.DataType) -> Column:
 def strict_json(text: Column, schema: T.StructType) -> Column:
     """Read text that is one JSON object and nothing else; anything else gives null.
 
-    Spark's parser stops at the end of the first value.  Here the text is a field
-    of an object that goes on after it, so whatever follows the value is an error.
+    Spark's parser stops at the end of the first value.  Here the text is the first item
+    of a list whose second holds a checksum of it, so whatever else the text brings
+    breaks the list or moves the checksum.  The result has one more field, ``_check``.
     """
-    around = T.StructType([T.StructField("value", schema), T.StructField("_after", T.BooleanType())])
-    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"_after":true}')), around,
+    item = T.StructType([*schema.fields, T.StructField("_check", T.StringType())])
+    check = F.xxhash64(text).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_check":"'), check, F.lit('"}]')), T.ArrayType(item),
                          {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    return F.when(parsed.getField("_after"), parsed.getField("value"))
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1)).getField("_check") == check), F.get(parsed, F.lit(0)))
 
 
 def to_boolean(c: Column | str) -> Column:
