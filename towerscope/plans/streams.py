@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from towerscope.operators import quality
+from towerscope.operators.incidents import incident_records, latest_incidents
 from towerscope.schemas import ALERT_JSON_KEYS, DECODED_COLUMNS, FEED_COLUMNS, OUTAGE_COLUMNS, TOWER_ALERT_COLUMNS
 from towerscope.session import run_dir
 from towerscope.sinks.serving import FileServingTable
@@ -155,6 +156,12 @@ def archive_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("batch_id").cast("long").alias("batch_id"))
 
 
+def tower_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live incidents, one row each, from a tower's first bad reading to its recovery."""
+    records = incident_records(quality.valid_rows(_routed_stream(spark, data_dir)))
+    return latest_incidents(_json_topic_job(spark, "tower_incidents", records, records.columns))
+
+
 def stream_alert_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live alert counts per 1-minute window and alert type."""
     return _parquet_job(spark, "stream_alert_counts_per_minute",
