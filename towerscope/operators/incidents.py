@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from towerscope.functions import rules
 from towerscope.tasks import ship_by_value
 
-# What is kept of an open incident; times are microseconds since 1970.
+# What is kept of an open incident; times are microseconds since 1970, and closed_at is 0 in all records but the last.
 OPEN_INCIDENT = ("partition int, offset bigint, opened_at bigint, alerts bigint, first_alert_type string, "
                  "min_signal double")
 RECORD = f"event string, tower_id bigint, {OPEN_INCIDENT}, closed_at bigint"
@@ -42,16 +42,16 @@ def _follow_tower(key, batches, state: GroupState):
             continue
         if incident is None:
             incident = (int(partition[start]), int(offset[start]), int(at[start]), 0, kind[start], float("inf"))
-            records.append(("opened", key[0], *incident[:3], 1, kind[start], float(signal[start]), None))
+            records.append(("opened", key[0], *incident[:3], 1, kind[start], float(signal[start]), 0))
         incident = (*incident[:3], incident[3] + end - start, incident[4], min(incident[5], float(signal[start:end].min())))
     if incident is not None:
         if bad.any():
-            records.append(("ongoing", key[0], *incident, None))
+            records.append(("ongoing", key[0], *incident, 0))
         state.update(incident)
     elif state.exists:
         state.remove()
-    frame = pd.DataFrame(records, columns=RECORD_COLUMNS)
-    yield frame.astype({"closed_at": "Int64"})
+    if records:
+        yield pd.DataFrame(records, columns=RECORD_COLUMNS)
 
 
 def incident_records(valid: DataFrame) -> DataFrame:
@@ -66,8 +66,9 @@ def incident_records(valid: DataFrame) -> DataFrame:
         F.when(rules.is_alert(), rules.alert_type()).alias("alert_type"))
     records = readings.groupBy("tower_id").applyInPandasWithState(
         _follow_tower, RECORD, OPEN_INCIDENT, "append", GroupStateTimeout.NoTimeout)
-    return records.select("event", *(F.timestamp_micros(name).alias(name) if name.endswith("_at") else name
-                                     for name in INCIDENT_COLUMNS))
+    closed_at = F.when(F.col("event") == "closed", F.timestamp_micros("closed_at"))
+    return records.withColumns({"opened_at": F.timestamp_micros("opened_at"), "closed_at": closed_at}) \
+        .select("event", *INCIDENT_COLUMNS)
 
 
 def latest_incidents(records: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from towerscope.sinks.serving import FileServingTable
 from towerscope.sources.telemetry import decode, read_messages_stream
 from towerscope.sources.weather import read_replies
 from towerscope.streaming import jobs, monitors
+from towerscope.streaming.late_rows import LateRows
 
 log = logging.getLogger(__name__)
 
@@ -49,9 +50,10 @@ def _read_json_records(spark: SparkSession, folder: str, schema: T.StructType) -
 def _json_topic_job(spark: SparkSession, name: str, stream: DataFrame, columns: list[str]) -> DataFrame:
     base = run_dir(spark, name)
     schema = stream.select(*columns).schema
-    query = jobs.run_to_end(jobs.start_json_topic(stream, columns, f"{base}/topic", f"{base}/checkpoint",
-                                                  available_now=True))
-    late = jobs.late_rows_dropped(query)
+    with LateRows(spark) as late_rows:
+        query = jobs.run_to_end(jobs.start_json_topic(stream, columns, f"{base}/topic", f"{base}/checkpoint",
+                                                      available_now=True))
+        late = late_rows.of(query)
     if late:
         log.warning("%s: %d rows arrived after their window closed and were left out", name, late)
     return _read_json_records(spark, f"{base}/topic", schema)

@@ -7,6 +7,8 @@ their commit log; ``foreachBatch`` writers are idempotent per batch id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,10 +18,11 @@ from towerscope.operators import alerts as alert_ops
 from towerscope.operators import quality
 from towerscope.operators.outages import streaming_regional_outages
 from towerscope.operators.weather import enrich_alerts
-from towerscope.schemas import TOWER_ALERT_COLUMNS
+from towerscope.schemas import TOWER_ALERT_COLUMNS, TOWER_MESSAGE
 from towerscope.sinks import archive as archive_sink
 from towerscope.sinks import serving
-from towerscope.sinks.publish import commit_batch
+from towerscope.sinks.publish import make_folder
+from towerscope.sinks.topics import KafkaTopic, publish_records
 
 ROUTE_TOPICS = {"valid": "valid_events", "dead_letter": "dead_letter_queue", "unclassified": "quarantine"}
 
@@ -69,11 +72,13 @@ def start_quality_routing_kafka(messages: DataFrame, bootstrap_servers: str, che
 
 
 def read_routed_stream(spark: SparkSession, routed_dir: str) -> DataFrame:
-    """Follow the routing output as a stream (only committed files are read)."""
-    from towerscope.operators.quality import ROUTED_COLUMNS
-    schema = spark.read.parquet(routed_dir).schema
-    stream = spark.readStream.schema(schema).parquet(routed_dir)
-    return stream.select(*ROUTED_COLUMNS)
+    """Follow the routing output as a stream (only committed files are read).
+
+    The folder need not exist yet.  The sink's log is made first, as without one the
+    reader would take files that are still being written."""
+    make_folder(spark, f"{routed_dir}/_spark_metadata")
+    schema = quality.validate(spark.createDataFrame([], TOWER_MESSAGE)).schema
+    return spark.readStream.schema(schema).parquet(routed_dir).select(*quality.ROUTED_COLUMNS)
 
 
 # --- alerts and outages ----------------------------------------------------------------
@@ -117,21 +122,25 @@ def start_json_topic(df: DataFrame, columns: list[str], out_dir: str, checkpoint
 
 # --- enrichment, serving and archive (foreachBatch) ---------------------------------------
 
-def start_enrichment(alerts: DataFrame, replies: DataFrame, out_dir: str, checkpoint: str,
-                     serving_table=None, *, available_now: bool = False,
+def start_enrichment(alerts: DataFrame, replies: DataFrame | Callable[[], DataFrame], topic: str | KafkaTopic,
+                     checkpoint: str, serving_table=None, *, available_now: bool = False,
                      interval: str = "5 seconds") -> StreamingQuery:
     """Enrich each micro-batch of tower alerts with the stored weather
     replies (each distinct location and hour looked up once per batch),
-    publish them as JSON records and, optionally, serve them."""
+    publish them as JSON records and, optionally, serve them.
+
+    ``replies`` may be a function, which is called for every micro-batch: a reply that
+    was stored while the job runs then counts for the alerts that follow it."""
     enriched_cols = TOWER_ALERT_COLUMNS + ["weather", "conclusion"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is read several times (keys, lookup, join): keep it
         # for the batch only; a lost executor recomputes it from the source.
         batch = batch.persist()
-        enriched = enrich_alerts(batch, replies, materialise=False).persist()
+        stored = replies() if callable(replies) else replies
+        enriched = enrich_alerts(batch, stored, materialise=False).persist()
         try:
-            commit_batch(_json_records(enriched, enriched_cols), out_dir, batch_id, "text")
+            publish_records(_json_records(enriched, enriched_cols), topic, batch_id)
             if serving_table is not None:
                 serving_table.append_batch(serving.enriched_alert_rows(enriched), batch_id)
         finally:
@@ -142,6 +151,24 @@ def start_enrichment(alerts: DataFrame, replies: DataFrame, out_dir: str, checkp
     return _trigger(writer, available_now, interval).start()
 
 
+def start_alert_outputs(feed: DataFrame, columns: list[str], topic: str | KafkaTopic, table, checkpoint: str, *,
+                        available_now: bool = False, interval: str = "5 seconds") -> StreamingQuery:
+    """Publish every alert of the feed as a JSON record and append it to the realtime serving table.
+
+    One query does both, so the outage windows are kept in state once."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            publish_records(_json_records(batch, columns), topic, batch_id)
+            table.append_batch(serving.realtime_alert_rows(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_serving(feed: DataFrame, table, checkpoint: str, *, available_now: bool = False,
                   interval: str = "5 seconds") -> StreamingQuery:
     """Append every alert of the feed to the realtime serving table."""
@@ -166,14 +193,3 @@ def start_archive(routed: DataFrame, archive_dir: str, rejects_dir: str, checkpo
 
     writer = quality.valid_rows(routed).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
-
-
-def late_rows_dropped(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent
-    progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
