@@ -115,11 +115,14 @@ def _closest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vector
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    """``id`` and ``vector`` of the rows that take part.  Only rows whose id repeats are shuffled."""
     x = F.col("vector")
     whole = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return (vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"))
-            .where(F.col("id").isNotNull() & F.coalesce(whole & F.exists(x, lambda v: v != 0), F.lit(False)))
-            .groupBy("id").agg(F.min("vector").alias("vector")))
+    rows = (vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"))
+            .where(F.col("id").isNotNull() & F.coalesce(whole & F.exists(x, lambda v: v != 0), F.lit(False))))
+    repeated = stored(rows.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
+    merged = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.min("vector").alias("vector"))
+    return rows.join(repeated, "id", "left_anti").union(merged)
 
 
 def _without_excess_copies(points: DataFrame, k: int) -> DataFrame:
@@ -127,8 +130,8 @@ def _without_excess_copies(points: DataFrame, k: int) -> DataFrame:
     by_vector = points.select("id", F.xxhash64("vector").alias("hash"))
     order = F.row_number().over(_window("hash", "id"))
     last = by_vector.withColumn("n", order).where(F.col("n") <= k + 1).where(F.col("n") == k + 1)
-    return (points.withColumn("hash", F.xxhash64("vector"))
-            .join(last.select("hash", F.col("id").alias("last")), "hash", "left")
+    last = stored(last.select("hash", F.col("id").alias("last")), "copied-vectors")
+    return (points.withColumn("hash", F.xxhash64("vector")).join(last, "hash", "left")
             .where("last is null or id <= last").select("id", "vector"))
 
 
@@ -177,7 +180,7 @@ def nearest_neighbours(vectors: DataFrame, id_column: str, vector_column: str, i
     another length than most.  Rows that share an id count as one, with the least of their vectors.  A query
     without any other vector has no rows.
     """
-    points = stored(_usable(vectors, id_column, vector_column), "vectors")
+    points = _usable(vectors, id_column, vector_column)
     common = points.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     empty = "query_id bigint, rank int, vec_id bigint, score double"
     if common is None:
