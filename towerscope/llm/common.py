@@ -36,6 +36,7 @@ def map_batches(df: DataFrame, schema: str | StructType,
         for batch in chain(parts, [None] if ends else []):
             for columns in work(batch):
                 yield pa.RecordBatch.from_pydict(columns, schema=arrow)
+        pa.default_memory_pool().release_unused()  # workers live on between tasks
 
     return df.mapInArrow(run, struct)
 

@@ -1,16 +1,9 @@
-"""Byte-level BPE token ids of whole texts, with a cache of encoded words.
-
-Most of a corpus is words met before.  The pre-tokenizer never joins text across
-a lone space or line feed, so a text is cut there and every piece is encoded once
-per worker; only texts with adjacent white space go to the encoder as a whole.
-"""
+"""Byte-level BPE token ids of whole texts."""
 
 from __future__ import annotations
 
 import base64
 import os
-import re
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -23,10 +16,6 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: A text that holds this string gets the id of the special token there.
 END_OF_TEXT = "<|endoftext|>"
-#: Pieces a worker remembers; beyond that it starts afresh.
-CACHED_PIECES = 500_000
-
-_ADJACENT_SPACE = re.compile(r"\s\s|\x00")
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -48,65 +37,20 @@ def byte_encoding(path: str) -> tuple[tiktoken.Encoding, dict[bytes, int]]:
 
 
 class TextEncoder:
-    """Encodes texts to int32 arrays of token ids."""
+    """Encodes texts to arrays of token ids."""
 
     def __init__(self, path: str):
         self._encoding, _ = byte_encoding(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._piece: dict[str, int] = {}
-        self._ids = array("i")
-        self._starts = array("q", [0])
+        #: The smallest type that holds every id.
+        self.id_type = np.min_scalar_type(self._encoding.max_token_value)
 
-    def _encode(self, text: str) -> list[int]:
-        if END_OF_TEXT in text:
-            return self._encoding.encode(text, allowed_special="all")
-        return self._encoding.encode_ordinary(text)
-
-    def _learn(self, pieces: set[str]) -> None:
-        for piece in pieces:
-            self._piece[piece] = len(self._piece)
-            self._ids.extend(self._encode(piece))
-            self._starts.append(len(self._ids))
-
-    def _pieces(self, text: str) -> np.ndarray:
-        pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        try:
-            return np.fromiter(map(self._piece.__getitem__, pieces), np.int64, len(pieces))
-        except KeyError:
-            self._learn(set(pieces).difference(self._piece))
-            return np.fromiter(map(self._piece.__getitem__, pieces), np.int64, len(pieces))
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of one text."""
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype(np.int32)
 
     def lengths(self, texts: list[str]) -> np.ndarray:
         """Number of token ids of each text."""
-        return np.fromiter((self._length(text) for text in texts), np.int64, len(texts))
-
-    def _length(self, text: str) -> int:
-        if _ADJACENT_SPACE.search(text):
-            return len(self._encode(text))
-        if len(self._piece) > CACHED_PIECES:
-            self._forget()
-        pieces = self._pieces(text)
-        starts = np.frombuffer(self._starts, np.int64)
-        total = int((starts[pieces + 1] - starts[pieces]).sum())
-        del starts  # an exported buffer would keep the array from growing
-        return total
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of one text."""
-        if _ADJACENT_SPACE.search(text):
-            return np.array(self._encode(text), np.int32)
-        if len(self._piece) > CACHED_PIECES:
-            self._forget()
-        pieces = self._pieces(text)
-        starts = np.frombuffer(self._starts, np.int64)
-        lengths = starts[pieces + 1] - starts[pieces]
-        ends = np.cumsum(lengths)
-        at = np.arange(ends[-1]) + np.repeat(starts[pieces] - ends + lengths, lengths)
-        ids = np.frombuffer(self._ids, np.int32)[at] if len(self._ids) else np.empty(0, np.int32)
-        del starts
-        return ids
+        return np.fromiter((len(self.encode(text)) for text in texts), np.int64, len(texts))
 
 
 @lru_cache(maxsize=2)
