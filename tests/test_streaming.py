@@ -16,6 +16,7 @@ from towerscope.schemas import TOWER_MESSAGE
 from towerscope.session import run_dir
 from towerscope.sources.telemetry import read_messages_stream
 from towerscope.streaming import jobs, monitors
+from towerscope.streaming.late_rows import LateRows
 
 
 def test_quality_stream_equals_batch_and_restart_adds_nothing(spark, sf0001):
@@ -57,15 +58,16 @@ def test_outage_window_closes_and_late_rows_are_left_out(spark):
     outs = jobs.outage_stream(routed)
     alerts_q = alert_ops.tower_alerts(routed)
     dropped = 0
-    for i, rows in enumerate([None, healthy, spacer, late]):
-        if rows is not None:
-            _write_messages(spark, src, rows)
-        for name, df in (("outages", outs), ("alerts", alerts_q)):
-            query = jobs.run_to_end(jobs.start_parquet_sink(df, f"{base}/{name}", f"{base}/ck_{name}",
-                                                            available_now=True, interval="1 second"))
-            if name == "outages":
-                dropped += jobs.late_rows_dropped(query)
-    assert dropped >= 1
+    with LateRows(spark) as late_rows:
+        for rows in [None, healthy, spacer, late]:
+            if rows is not None:
+                _write_messages(spark, src, rows)
+            for name, df in (("outages", outs), ("alerts", alerts_q)):
+                query = jobs.run_to_end(jobs.start_parquet_sink(df, f"{base}/{name}", f"{base}/ck_{name}",
+                                                                available_now=True, interval="1 second"))
+                if name == "outages":
+                    dropped = late_rows.of(query)
+    assert dropped == 1
     got = spark.read.parquet(f"{base}/outages").collect()
     assert len(got) == 1 and got[0]["affected_towers"] == 3
     # The late degraded reading still raises its tower alert.
