@@ -280,10 +280,11 @@ def page_texts(pages: DataFrame) -> DataFrame:
     sites = stored(site_elements(pages), "site-elements")
     recurring = template_elements(sites).select(
         "host", "element", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    per_page = (sites.select("host", "page", F.explode("elements").alias("element"))
-                .withColumn("salt", F.pmod("page", F.lit(SALTS)).cast("int"))
-                .join(recurring, ["host", "element", "salt"])
-                .groupBy("page").agg(F.collect_set("element").alias("template")))
+    # Stored, so that Spark knows its size and moves whole pages only if it is large.
+    per_page = stored(sites.select("host", "page", F.explode("elements").alias("element"))
+                      .withColumn("salt", F.pmod("page", F.lit(SALTS)).cast("int"))
+                      .join(recurring, ["host", "element", "salt"])
+                      .groupBy("page").agg(F.collect_set("element").alias("template")), "page-templates")
     keyed = pages.select("page_id", "url", "html", F.xxhash64("url", "html").alias("page"))
 
     def start():
