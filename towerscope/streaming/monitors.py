@@ -16,7 +16,7 @@ from towerscope.functions import rules
 from towerscope.operators import quality
 from towerscope.schemas import DECODED_COLUMNS
 from towerscope.sinks.files import write_batch_folder
-from towerscope.sinks.publish import commit_partitioned
+from towerscope.sinks.publish import commit_partitioned, exists
 
 DISORDER = rules.WATERMARK_DELAY
 
@@ -112,6 +112,10 @@ def least_copies(decoded: DataFrame) -> DataFrame:
         F.min_by(F.struct(*[F.col(c) for c in DECODED_COLUMNS]), order).alias("_r")).select("_r.*")
 
 
+# Keys of kept readings, stored by publish hour and micro-batch.
+SEEN_KEYS = "tower_id bigint, event_time timestamp, pub_hour timestamp, batch_id bigint"
+
+
 def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, keys_dir: str,
                 horizon_hours: int = DEDUP_HORIZON_HOURS) -> None:
     """Deduplicate one micro-batch against the keys kept in the last hour of
@@ -122,16 +126,11 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
     try:
         start = best.agg(F.min("published_at")).first()[0]
         fresh = best
-        if start is not None:
-            try:
-                seen = spark.read.parquet(keys_dir)
-            except Exception:
-                seen = None
-            if seen is not None:
-                lower = F.date_trunc("hour", F.lit(start).cast("timestamp") - F.expr(f"INTERVAL {horizon_hours} HOURS"))
-                recent = seen.where((F.col("pub_hour") >= lower) & (F.col("batch_id") < batch_id)) \
-                    .select("tower_id", "event_time")
-                fresh = best.join(recent, ["tower_id", "event_time"], "left_anti")
+        if start is not None and exists(spark, keys_dir):
+            lower = F.date_trunc("hour", F.lit(start).cast("timestamp") - F.expr(f"INTERVAL {horizon_hours} HOURS"))
+            recent = spark.read.schema(SEEN_KEYS).parquet(keys_dir) \
+                .where((F.col("pub_hour") >= lower) & (F.col("batch_id") < batch_id)).select("tower_id", "event_time")
+            fresh = best.join(recent, ["tower_id", "event_time"], "left_anti")
         write_batch_folder(fresh, out_dir, batch_id)
         keys = spark.read.parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}").select(
             "tower_id", "event_time", F.date_trunc("hour", "published_at").alias("pub_hour"),
