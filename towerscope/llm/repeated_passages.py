@@ -1,12 +1,11 @@
 """Remove long byte strings that occur more than once in a corpus.
 
-All suffixes of all texts, ordered by their first LENGTH bytes, would bring equal
-passages together, but are far too many to sort at once.  Every passage therefore
-contributes a sampled position: the 64-byte string with the smallest hash within it.
-Equal passages choose equal samples, so the samples divide the suffixes into buckets
-that can be sorted one at a time.  Most buckets hold one suffix run or only copies of
-the same surroundings and are settled by precomputed ranks alone; only for the others
-are the surroundings fetched and their suffixes sorted.
+Comparing every passage of LENGTH bytes with all others would shuffle one row per byte.
+Every passage therefore contributes a sampled position: the 64-byte string with the
+smallest hash within it.  Equal passages choose equal samples, so the samples divide the
+passages into buckets.  Most buckets hold one run of passages or only copies of the same
+surroundings and are settled by hashes alone; only for the others are the surroundings
+fetched and the hashes of their passages sorted, one bucket at a time.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ LENGTH = 400
 #: Bytes of a sampled string; every passage of LENGTH bytes holds WIDTH of them.
 SAMPLE = 64
 WIDTH = LENGTH - SAMPLE + 1
-#: Different surroundings of one sample that are sorted in one task; the suffixes of
+#: Different surroundings of one sample that are sorted in one task; the passages of
 #: larger buckets are dealt over the cluster.
 BUCKET_RUNS = 50_000
 #: Bytes of surroundings sorted at a time.
@@ -177,7 +176,7 @@ def _sorted_buckets(surroundings: DataFrame) -> DataFrame:
         held: dict[str, list] = {"sample": [], "key": [], "first": [], "data": []}
 
         def repeated(n: int) -> Columns:
-            """Sort the suffixes of the first ``n`` rows held, whole buckets all."""
+            """Sort the passages of the first ``n`` rows held, whole buckets all, by their hashes."""
             now = {name: values[:n] for name, values in held.items()}
             for values in held.values():
                 del values[:n]
