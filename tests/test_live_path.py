@@ -21,27 +21,24 @@ def test_outputs_equal_the_batch_results(spark, sf0001, tmp_path):
     messages = spark.read.parquet(f"{sf0001}/tower_messages.parquet").where("hour(published_at) between 6 and 11").persist()
     replies = spark.read.parquet(f"{sf0001}/weather_replies.parquet")
     topic, weather = f"{tmp_path}/in/tower_messages.parquet", f"{tmp_path}/in/weather_replies.parquet"
-    messages.limit(0).write.parquet(topic)
-    replies.where("requested_at < '2026-03-02 04:00:00'").write.parquet(weather)
+    for table, folder in ((messages, topic), (replies, weather)):
+        table.limit(0).write.parquet(folder)
 
     def live():
         return LivePath(spark, read_messages_stream(spark, f"{tmp_path}/in"),
                         lambda: spark.read.schema(WEATHER_REPLY).parquet(weather), f"{tmp_path}/out", interval="0 seconds")
 
     path = live().start()  # before anything has arrived
-    for first_hour in (6, 8, 10):
-        if first_hour == 8:
+    known_until = "2026-03-01"
+    for hour in (8, 10, 12):
+        if hour == 10:
             path.stop()
             path = live().start()
-        if first_hour > 6:  # replies that arrive while the path runs
-            replies.where(F.hour("requested_at").isin(first_hour - 1, first_hour)).where("requested_at > '2026-03-02 04:00:00'") \
-                .write.mode("append").parquet(weather)
-        else:
-            replies.where("requested_at >= '2026-03-02 04:00:00' and hour(requested_at) in (4, 5, 6)").write.mode("append").parquet(weather)
-        replies.where(F.hour("requested_at") == first_hour + 1).where("requested_at > '2026-03-02 04:00:00'") \
-            .where(F.lit(first_hour == 10)).write.mode("append").parquet(weather)
-        messages.where(F.hour("published_at").isin(first_hour, first_hour + 1)).write.mode("append").parquet(topic)
+        now = f"2026-03-02 {hour:02}:00:00"  # replies and records of two hours arrive while the path runs
+        replies.where(F.col("requested_at").between(known_until, now)).write.mode("append").parquet(weather)
+        messages.where(F.hour("published_at").isin(hour - 2, hour - 1)).write.mode("append").parquet(topic)
         path.catch_up()
+        known_until = f"2026-03-02 {hour:02}:00:00.000001"
     path.stop()
 
     routed = quality.validate(messages)
