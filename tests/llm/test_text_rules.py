@@ -6,8 +6,10 @@ import base64
 import json
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from towerscope.llm import outliers, secrets, site_templates, toxicity, weak_quality
 from towerscope.llm.textstats import STATISTICS, text_statistics
@@ -151,6 +153,32 @@ def test_outliers_are_judged_by_group(spark, no_docs):
     assert outliers.judge(no_docs).count() == 0
 
 
+def test_sources_of_any_size_are_judged_by_themselves(spark):
+    corpus = _corpus(spark)
+    # source b has three sound documents and a junk one, source c only junk, and n no name
+    small = {0: "b", 1: "b", 2: "b", 3: "b", 15: "c", 4: "n"}
+    names = F.create_map(*(F.lit(x) for pair in small.items() for x in pair))
+    named = corpus.withColumns({"lang": F.lit("en"), "source": F.nullif(F.coalesce(F.try_element_at(names, F.col("doc_id").cast("int")), F.lit("a")), F.lit("n"))})
+    kept = {row["doc_id"]: row["kept"] for row in outliers.judge(named).collect()}
+    assert {i: kept[i] for i in small} == {0: False, 1: True, 2: True, 3: True, 15: False, 4: True}
+
+
+def test_counts_of_texts_follow_their_definitions(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choice(["a", "b", "é", "#", "$x", " ", "  ", "\t", "\n", "\n\n", "\u00a0", "a b a b a b "]) for _ in range(rng.randint(0, 60)))
+             for _ in range(300)]
+    texts += ["word " * 50_000, "w" * 200_000, "a b c d e\n" * 2]
+    for row in outliers.judge(spark.createDataFrame([*rows_of(texts)], SCHEMA)).collect():
+        text = texts[row["doc_id"]]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+        repeated = {i + k for i in range(len(words) - 4) if windows[tuple(words[i:i + 5])] > 1 for k in range(5)}
+        assert [row[name] for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")] == [
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated),
+            len(words) < 10 or 100 * len(repeated) > 20 * len(words)]
+
+
 def test_toxicity_chain_on_held_out_documents(spark, no_docs):
     rng = random.Random(8)
     words = ["idiot", "moron", "loser", "clown", "scum", "stupid", "trash", "worthless", "pathetic", "disgusting"]
