@@ -193,7 +193,7 @@ def cell_history(stored: DataFrame | None, export: DataFrame) -> DataFrame:
 EARTH_RADIUS_M = 6371000.0
 
 
-def _haversine_m(lat1, lon1, lat2, lon2):
+def haversine_m(lat1, lon1, lat2, lon2):
     """Great-circle distance in metres between two positions in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dlat = p2 - p1
@@ -223,7 +223,7 @@ def cell_position_changes(raw: DataFrame) -> DataFrame:
         F.col("_p_updated").alias("previous_updated"), F.col("_n_updated").alias("updated"),
         F.col("_p_lat").alias("previous_lat"), F.col("_p_lon").alias("previous_lon"),
         F.col("_n_lat").alias("lat"), F.col("_n_lon").alias("lon"),
-        _haversine_m(F.col("_p_lat"), F.col("_p_lon"), F.col("_n_lat"), F.col("_n_lon")).alias("moved_m"),
+        haversine_m(F.col("_p_lat"), F.col("_p_lon"), F.col("_n_lat"), F.col("_n_lon")).alias("moved_m"),
         F.col("_p_range").alias("previous_range"), F.col("_n_range").alias("range"),
         (F.col("_n_range") - F.col("_p_range")).alias("range_change"),
     )

@@ -276,3 +276,20 @@ def weather_reply_staleness(alerts: DataFrame, replies: DataFrame,
         age.alias("staleness_minutes"), impact.alias("weather_impact"),
         (~F.coalesce(F.col("reply_status") == 200, F.lit(False)) | (age > stale_after_minutes)).alias("stale"),
     )
+
+
+def weather_alert_risk(valid: DataFrame, replies: DataFrame) -> DataFrame:
+    """Alert rate of each operator's located readings in each kind of weather, beside its rate in mild weather.
+
+    Readings without any weather count as ``UNKNOWN``, not as mild.
+    """
+    sites = valid.where((F.col("lat") != 0) & (F.col("lon") != 0)).select(
+        *LOCATION, "operator", "event_time", rules.is_alert().cast("int").alias("alert")).checkpoint(eager=True)
+    parsed = parse_replies(replies.join(sites.select(*LOCATION).distinct(), LOCATION, "left_semi"))
+    unknown = F.coalesce(*(F.col(name).cast("double") for name in READING_NAMES)).isNull()
+    rates = attach_weather_asof(sites, parsed).groupBy(
+        "operator", F.when(unknown, F.lit("UNKNOWN")).otherwise(rules.weather_impact()).alias("weather_impact")
+    ).agg(F.count("*").alias("readings"), F.sum("alert").alias("alert_readings")) \
+        .withColumn("alert_rate", F.col("alert_readings") / F.col("readings"))
+    mild = F.max(F.when(F.col("weather_impact") == "LOW", F.col("alert_rate"))).over(Window.partitionBy("operator"))
+    return rates.withColumn("rate_ratio", F.try_divide(F.col("alert_rate"), mild))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from towerscope.operators import alerts as alert_ops
 from towerscope.operators import archive as archive_ops
-from towerscope.operators import inventory_checks, kpis, lateness, sequences
+from towerscope.operators import coverage, inventory_checks, kpis, lateness, sequences
 from towerscope.operators import marts, outage_followups, outages, quality, towers, weather
 from towerscope.plans import inputs
 from towerscope.schemas import DECODED_COLUMNS
@@ -98,6 +98,11 @@ def outage_weather_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outage_followups.outage_weather_causes(inputs.valid(spark, data_dir), inputs.replies(spark, data_dir))
 
 
+def outage_backup_towers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest working tower that still covers each place of a regional outage."""
+    return coverage.outage_backup_towers(inputs.valid(spark, data_dir), inputs.clean(spark, data_dir))
+
+
 # --- inventory -------------------------------------------------------------------------
 
 def clean_towers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,6 +215,11 @@ def weather_impact_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.weather_impact_by_area(enriched_alerts_batch(spark, data_dir))
 
 
+def weather_alert_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether bad weather raises each operator's alert rate, healthy readings included."""
+    return weather.weather_alert_risk(inputs.valid(spark, data_dir), inputs.replies(spark, data_dir))
+
+
 def weather_snapshot(spark: SparkSession, data_dir: str, run_time: str = SNAPSHOT_RUN_TIME,
                      k: int = 100, seed: int = 0) -> DataFrame:
     """Weather at up to k sampled towers as of a run time."""

@@ -16,13 +16,17 @@ from pyspark.sql import types as T
 
 from towerscope.operators import quality
 from towerscope.operators.incidents import incident_records, latest_incidents
-from towerscope.schemas import ALERT_JSON_KEYS, DECODED_COLUMNS, FEED_COLUMNS, OUTAGE_COLUMNS, TOWER_ALERT_COLUMNS
+from towerscope.schemas import (ALERT_JSON_KEYS, DECODED_COLUMNS, FEED_COLUMNS, OUTAGE_COLUMNS, TOWER_ALERT_COLUMNS,
+                                WEATHER_REPLY)
 from towerscope.session import run_dir
+from towerscope.sinks.keyed import KeyedTable
 from towerscope.sinks.serving import FileServingTable
+from towerscope.sources.tables import read_table_stream
 from towerscope.sources.telemetry import decode, read_messages_stream
 from towerscope.sources.weather import read_replies
 from towerscope.streaming import jobs, monitors
 from towerscope.streaming.late_rows import LateRows
+from towerscope.streaming.tower_map import MARKER, start_tower_map
 
 log = logging.getLogger(__name__)
 
@@ -291,3 +295,17 @@ def alert_map(spark: SparkSession, data_dir: str) -> DataFrame:
     for q in started:
         jobs.run_to_end(q)
     return build_map(realtime.read(spark), enriched.read(spark))
+
+
+def live_tower_map(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """The tower map: each tower's newest reading, alert and weather verdict, kept current by a stream.
+
+    The map is a stored table below ``base``; a further run with the same folder takes up new records only.
+    """
+    base = base or run_dir(spark, "live_tower_map")
+    table = KeyedTable(f"{base}/tower_map", "tower_id", MARKER)
+    jobs.run_to_end(start_tower_map(
+        quality.valid_rows(_routed_stream(spark, data_dir)),
+        read_table_stream(spark, data_dir, "weather_replies", WEATHER_REPLY),
+        lambda: read_replies(spark, data_dir), table, f"{base}/checkpoint", available_now=True))
+    return table.read(spark)

@@ -50,7 +50,7 @@ def _rename(spark: SparkSession, src: str, dst: str) -> bool:
     return True
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def subfolders(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -84,6 +84,11 @@ def commit_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
     return commit_folder(df, root, f"batch_id={batch_id}", fmt, options)
 
 
+def finished_batches(root: str) -> str:
+    """Where ``commit_partitioned`` notes the batches it has finished, those without rows included."""
+    return f"{root.rstrip('/')}/{STAGING}/committed"
+
+
 def commit_partitioned(df: DataFrame, root: str, column: str, batch_id: int, fmt: str = "parquet") -> int:
     """One micro-batch split by ``column`` as ``root/column=V/batch_id=N``.
 
@@ -93,13 +98,13 @@ def commit_partitioned(df: DataFrame, root: str, column: str, batch_id: int, fmt
     """
     spark = df.sparkSession
     root = root.rstrip("/")
-    marker = f"{root}/{STAGING}/committed/batch_id={batch_id}"
+    marker = f"{finished_batches(root)}/batch_id={batch_id}"
     if exists(spark, marker):
         return 0
     staging = _staging_path(root, f"batch_id={batch_id}")
     _write(df.drop("batch_id") if "batch_id" in df.columns else df, staging, fmt, None, [column])
     committed = 0
-    for child in _children(spark, staging):
+    for child in subfolders(spark, staging):
         if child.startswith(f"{column}="):
             committed += _rename(spark, f"{staging}/{child}", f"{root}/{child}/batch_id={batch_id}")
     fs, m = _fs(spark, marker)
@@ -109,7 +114,7 @@ def commit_partitioned(df: DataFrame, root: str, column: str, batch_id: int, fmt
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
     out = []
-    for child in _children(spark, path):
+    for child in subfolders(spark, path):
         if child.startswith("version="):
             try:
                 out.append(int(child.split("=", 1)[1]))
