@@ -204,3 +204,11 @@ def test_neighbours_are_sought_with_all_words():
     rare, common = np.arange(100, 130), np.arange(200, 210)
     index = packing.LexicalIndex([np.append(rare, common), rare, common, common, np.arange(300, 310), np.arange(400, 410)])
     assert (index.scores(0)[:4] > 0).all() and not index.scores(0)[4:].any()
+
+
+def test_every_document_counts_for_the_shares_of_tokens(spark, tokenizer):
+    docs = spark.range(12_000).selectExpr("id as doc_id", "if(id % 3000 = 7, 'one zebra, two zebra', 'one') as text")
+    encoded = packing.encoded_documents(docs.unionAll(spark.sql("select null, null")), tokenizer)
+    shares = packing.document_shares(encoded, tokenizer)
+    zebra, one = (packing.encoder(tokenizer).encode(text)[0] for text in (" zebra", "one"))
+    assert (shares * 12_001).round(6)[[zebra, one, packing.END_ID]].tolist() == [4, 12_000, 12_001]
