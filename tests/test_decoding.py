@@ -1,10 +1,12 @@
-"""Decoding telemetry: how often payloads are parsed."""
+"""Decoding telemetry: how often payloads are parsed, and over how many tasks a stream spreads them."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from towerscope.operators import quality
+from towerscope.sources import telemetry
+from towerscope.streaming import jobs
 
 
 def _messages(spark, rows: int):
@@ -20,3 +22,14 @@ def test_payloads_are_parsed_and_converted_once(spark):
     assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
     assert {(row["tower_id"], row["signal_strength"], row["connected_users"]) for row in valid.collect()} \
         == {(i, -70.5, 7) for i in range(20)}
+
+
+def test_a_large_topic_is_spread_over_more_tasks_than_cores(spark, tmp_path, monkeypatch):
+    _messages(spark, 5000).write.parquet(f"{tmp_path}/tower_messages.parquet")
+    monkeypatch.setattr(telemetry, "TASK_BYTES", 500)
+    stream = telemetry.read_messages_stream(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    jobs.run_to_end(jobs.start_parquet_sink(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint",
+                                            available_now=True, interval="1 second"))
+    out = spark.read.parquet(f"{tmp_path}/out")
+    assert out.count() == 5000
+    assert out.select("task").distinct().count() > 2 * spark.sparkContext.defaultParallelism
