@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from towerscope.operators import quality
+from towerscope.operators import lateness, quality, sequences
+from towerscope.operators.outage_followups import outage_revisions
 from towerscope.sources import telemetry
 from towerscope.streaming import jobs
 
@@ -33,3 +35,23 @@ def test_a_large_topic_is_spread_over_more_tasks_than_cores(spark, tmp_path, mon
     out = spark.read.parquet(f"{tmp_path}/out")
     assert out.count() == 5000
     assert out.select("task").distinct().count() > 2 * spark.sparkContext.defaultParallelism
+
+
+def _counted(df):
+    """The rows of ``df``, and a counter of how often they are produced."""
+    produced = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            produced.add(len(batch))
+            yield batch
+
+    return df.mapInPandas(count, df.schema), produced
+
+
+@pytest.mark.parametrize("report", [lambda rows: outage_revisions(lateness.readings_on_arrival(rows))])
+def test_reports_decode_their_readings_once(spark, report):
+    rows, produced = _counted(quality.validate(_messages(spark, 300)).withColumn(
+        "event_time", F.col("published_at") + F.make_dt_interval(secs=F.col("offset"))))
+    report(rows).collect()
+    assert produced.value == 300

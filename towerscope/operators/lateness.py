@@ -97,9 +97,11 @@ def readings_on_arrival(routed: DataFrame, window: str = rules.OUTAGE_WINDOW,
     spark = routed.sparkSession
     n = partitions or max(2, spark.sparkContext.defaultParallelism * 2)
     order = ["published_at", "partition", "offset"]
+    # Choosing the ranges reads all readings once more than dealing them out: they are
+    # stored first, so that payloads are decoded once.
     valid = routed.where(F.col("route") == rules.ROUTE_VALID).select(
         "partition", "offset", "tower_id", "area", "operator", "event_time", "published_at",
-        "signal_strength", "call_drop_rate")
+        "signal_strength", "call_drop_rate").checkpoint(eager=True)
     # Range partitions and their order are materialised once, so both passes
     # see the same partitions.
     ranged = valid.repartitionByRange(n, *order).sortWithinPartitions(*order) \
