@@ -49,7 +49,8 @@ def _counted(df):
     return df.mapInPandas(count, df.schema), produced
 
 
-@pytest.mark.parametrize("report", [lambda rows: outage_revisions(lateness.readings_on_arrival(rows))])
+@pytest.mark.parametrize("report", [lambda rows: outage_revisions(lateness.readings_on_arrival(rows)),
+                                    lateness.late_reading_audit])
 def test_reports_decode_their_readings_once(spark, report):
     rows, produced = _counted(quality.validate(_messages(spark, 300)).withColumn(
         "event_time", F.col("published_at") + F.make_dt_interval(secs=F.col("offset"))))
