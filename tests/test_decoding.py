@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from towerscope.operators import lateness, quality, sequences
-from towerscope.operators.outage_followups import outage_revisions
+from towerscope.operators.outage_followups import outage_emit_delay, outage_revisions
 from towerscope.sources import telemetry
 from towerscope.streaming import jobs
 
@@ -49,8 +49,13 @@ def _counted(df):
     return df.mapInPandas(count, df.schema), produced
 
 
+def emit_delay(arrivals):
+    return outage_emit_delay(arrivals, outage_revisions(arrivals))
+
+
 @pytest.mark.parametrize("report", [lambda rows: outage_revisions(lateness.readings_on_arrival(rows)),
-                                    lateness.late_reading_audit])
+                                    lateness.late_reading_audit,
+                                    lambda rows: emit_delay(lateness.readings_on_arrival(rows))])
 def test_reports_decode_their_readings_once(spark, report):
     rows, produced = _counted(quality.validate(_messages(spark, 300)).withColumn(
         "event_time", F.col("published_at") + F.make_dt_interval(secs=F.col("offset"))))
