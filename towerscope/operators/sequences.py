@@ -35,31 +35,31 @@ def _seconds_between(later, earlier):
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / 1e6
 
 
+def _silence(start, end):
+    """A silence, ordered by its length and then the earlier start; null without a start."""
+    return F.when(start.isNotNull(), F.struct(_seconds_between(end, start).alias("gap"),
+                                              (-F.unix_micros(start)).alias("before")))
+
+
 def reading_gaps(valid: DataFrame) -> DataFrame:
-    """Longest silence of each tower between consecutive distinct event times."""
+    """Longest silence of each tower between consecutive distinct event times.
+
+    One pass over the readings: every hour keeps its longest silence beside its first and
+    last reading, between which the silences across hours lie.
+    """
     times = _with_bucket(_timed(valid).select("tower_id", "event_time").distinct())
     inner = Window.partitionBy("tower_id", "_bucket").orderBy("event_time")
-    within = (
-        times.withColumn("_prev", F.lag("event_time").over(inner))
-        .where(F.col("_prev").isNotNull())
-        .select("tower_id", _seconds_between(F.col("event_time"), F.col("_prev")).alias("gap"),
-                F.col("_prev").alias("start"))
-    )
-    hours = times.groupBy("tower_id", "_bucket").agg(
-        F.min("event_time").alias("_first"), F.max("event_time").alias("_last"), F.count(F.lit(1)).alias("_n"))
-    across_w = Window.partitionBy("tower_id").orderBy("_bucket")
-    across = (
-        hours.withColumn("_prev_last", F.lag("_last").over(across_w))
-        .where(F.col("_prev_last").isNotNull())
-        .select("tower_id", _seconds_between(F.col("_first"), F.col("_prev_last")).alias("gap"),
-                F.col("_prev_last").alias("start"))
-    )
-    gaps = within.unionByName(across).groupBy("tower_id").agg(
-        F.max_by("start", F.struct(F.col("gap"), -F.unix_micros("start"))).alias("gap_start"),
-        F.max("gap").alias("max_gap_seconds"),
+    hours = times.withColumn("_prev", F.lag("event_time").over(inner)).groupBy("tower_id", "_bucket").agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last"), F.count(F.lit(1)).alias("_n"),
+        F.max(_silence(F.col("_prev"), F.col("event_time"))).alias("_within"))
+    across = F.lag("_last").over(Window.partitionBy("tower_id").orderBy("_bucket"))
+    longest = (
+        hours.withColumn("_prev_last", across).groupBy("tower_id").agg(
+            F.sum("_n").cast("long").alias("readings"),
+            F.max(F.greatest("_within", _silence(F.col("_prev_last"), F.col("_first")))).alias("_longest"))
     )
-    counts = hours.groupBy("tower_id").agg(F.sum("_n").cast("long").alias("readings"))
-    return counts.join(gaps, "tower_id", "left").select("tower_id", "readings", "max_gap_seconds", "gap_start")
+    return longest.select("tower_id", "readings", F.col("_longest.gap").alias("max_gap_seconds"),
+                          F.timestamp_micros(-F.col("_longest.before")).alias("gap_start"))
 
 
 def signal_trend_hourly(valid: DataFrame) -> DataFrame:
