@@ -56,7 +56,7 @@ def emit_delay(arrivals):
 @pytest.mark.parametrize("report", [lambda rows: outage_revisions(lateness.readings_on_arrival(rows)),
                                     lateness.late_reading_audit,
                                     lambda rows: emit_delay(lateness.readings_on_arrival(rows)),
-                                    sequences.reading_gaps])
+                                    sequences.reading_gaps, lateness.publish_delay_profile])
 def test_reports_decode_their_readings_once(spark, report):
     rows, produced = _counted(quality.validate(_messages(spark, 300)).withColumn(
         "event_time", F.col("published_at") + F.make_dt_interval(secs=F.col("offset"))))

@@ -20,21 +20,22 @@ def publish_delay_profile(decoded: DataFrame) -> DataFrame:
     """Delay between event time and publish time per partition and hour, with
     exact 50th and 99th percentiles (value at rank ceil(q * n))."""
     keys = ["partition", "hour"]
+    # Counted and then searched for ranks: stored, so that payloads are decoded once.
     delays = decoded.where(F.col("event_time").isNotNull()).select(
         "partition", rules.utc_hour("published_at").alias("hour"),
         ((F.unix_micros("published_at") - F.unix_micros("event_time")).cast("double") / 1e6).alias("delay"),
-    )
+    ).checkpoint(eager=True)
     base = delays.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("records"),
         F.min("delay").alias("min_delay"),
         F.max("delay").alias("max_delay"),
         F.count(F.when(F.col("delay") > ALLOWED_DISORDER_SECONDS, 1)).alias("over_10s"),
     ).checkpoint(eager=True)
-    p50 = value_at_rank(delays, keys, "delay", quantile_ranks(base, keys, 0.5, "records")) \
-        .select(*keys, F.col("value_at_rank").alias("p50_delay"))
-    p99 = value_at_rank(delays, keys, "delay", quantile_ranks(base, keys, 0.99, "records")) \
-        .select(*keys, F.col("value_at_rank").alias("p99_delay"))
-    return base.join(p50, keys, "left").join(p99, keys, "left").select(
+    ranks = quantile_ranks(base, keys, 0.5, "records").union(quantile_ranks(base, keys, 0.99, "records")).distinct()
+    # The value at the lower rank is the smaller one; a small group has one rank for both.
+    percentiles = value_at_rank(delays, keys, "delay", ranks).groupBy(*keys).agg(
+        F.min("value_at_rank").alias("p50_delay"), F.max("value_at_rank").alias("p99_delay"))
+    return base.join(percentiles, keys, "left").select(
         *keys, "records", "min_delay", "p50_delay", "p99_delay", "max_delay", "over_10s")
 
 
