@@ -37,6 +37,19 @@ def test_a_large_topic_is_spread_over_more_tasks_than_cores(spark, tmp_path, mon
     assert out.select("task").distinct().count() > 2 * spark.sparkContext.defaultParallelism
 
 
+def test_a_job_parses_only_the_fields_it_uses(spark):
+    """The payloads are made up for the test."""
+    payloads = ['{"tower_id": "5", "lat": {"a": 1}, "ts": "2026-03-02 10:00:00+02", "signal_strength": -70, "latency_ms": 2, "connected_users": 1}',
+                '{"tower_id": 6, "lat": 30.5, "timestamp": "2026-03-02T10:00:00.5"}', '{"tower_id": 7, "lat": 30.5', None]
+    messages = spark.createDataFrame([(0, i, None, p) for i, p in enumerate(payloads)],
+                                     "partition int, offset bigint, published_at timestamp, payload string")
+    few, every = quality.validate(messages, ["tower_id"]), quality.validate(messages)
+    assert "StructField(lat," not in few._jdf.queryExecution().executedPlan().toString()
+    assert set(every.columns) - set(few.columns) == {
+        "operator", "radio", "lat", "lon", "area", "call_drop_rate", "is_peak_hour", "is_anomaly"}
+    assert few.orderBy("offset").collect() == every.select(*few.columns).orderBy("offset").collect()
+
+
 def _counted(df):
     """The rows of ``df``, and a counter of how often they are produced."""
     produced = df.sparkSession.sparkContext.accumulator(0)
