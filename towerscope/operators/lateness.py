@@ -14,6 +14,8 @@ from towerscope.operators.selection import quantile_ranks, value_at_rank
 from towerscope.tasks import ship_by_value
 
 ALLOWED_DISORDER_SECONDS = 10
+# Fields of a reading that the reports on late readings use, besides those that decide its route.
+READING_FIELDS = ["tower_id", "area", "operator", "call_drop_rate"]
 
 
 def publish_delay_profile(decoded: DataFrame) -> DataFrame:
