@@ -9,6 +9,7 @@ content a consumer of the output would see after the whole stream.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ from towerscope.streaming.tower_map import MARKER, start_tower_map
 log = logging.getLogger(__name__)
 
 
-def _routed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate(read_messages_stream(spark, data_dir))
+def _routed_stream(spark: SparkSession, data_dir: str, fields: Iterable[str] | None = None) -> DataFrame:
+    return quality.validate(read_messages_stream(spark, data_dir), fields)
 
 
 def _routed_once(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
@@ -305,7 +306,7 @@ def live_tower_map(spark: SparkSession, data_dir: str, base: str | None = None)
     base = base or run_dir(spark, "live_tower_map")
     table = KeyedTable(f"{base}/tower_map", "tower_id", MARKER)
     jobs.run_to_end(start_tower_map(
-        quality.valid_rows(_routed_stream(spark, data_dir)),
+        quality.valid_rows(_routed_stream(spark, data_dir, TOWER_ALERT_COLUMNS)),
         read_table_stream(spark, data_dir, "weather_replies", WEATHER_REPLY),
         lambda: read_replies(spark, data_dir), table, f"{base}/checkpoint", available_now=True))
     return table.read(spark)
