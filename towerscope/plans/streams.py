@@ -263,7 +263,7 @@ def live_anomaly_scoring(spark: SparkSession, data_dir: str, model_dir: str | No
     """
     from pyspark.ml import PipelineModel
 
-    from towerscope.operators.learning import score_anomalies
+    from towerscope.operators.learning import READING_FIELDS, score_anomalies
     from towerscope.plans.batch import anomaly_label_classifier
     from towerscope.sinks.publish import exists
 
@@ -273,7 +273,8 @@ def live_anomaly_scoring(spark: SparkSession, data_dir: str, model_dir: str | No
         if not exists(spark, model_dir):  # no reading has a time
             return untrained.selectExpr("partition", "offset", "cast(null as bigint) as tower_id",
                                         "cast(null as timestamp) as event_time", "probability", "predicted")
-    valid = quality.valid_rows(_routed_stream(spark, data_dir)).where(F.col("event_time").isNotNull())
+    valid = quality.valid_rows(_routed_stream(spark, data_dir, ["tower_id", *READING_FIELDS])) \
+        .where(F.col("event_time").isNotNull())
     scores = score_anomalies(PipelineModel.load(model_dir), valid, ("partition", "offset", "tower_id", "event_time"))
     return _parquet_job(spark, "live_anomaly_scoring", scores)
 
