@@ -75,3 +75,20 @@ def test_reports_decode_their_readings_once(spark, report):
         "event_time", F.col("published_at") + F.make_dt_interval(secs=F.col("offset"))))
     report(rows).collect()
     assert produced.value == 300
+
+
+@pytest.mark.parametrize("stored", [True, False])
+def test_the_archive_keeps_only_batches_that_cost_decoding(spark, tmp_path, monkeypatch, stored):
+    write, kept = jobs.archive_sink.write_archive_batch, []
+
+    def watched(batch, *args):
+        kept.append(batch.storageLevel.useMemory)
+        write(batch, *args)
+
+    monkeypatch.setattr(jobs.archive_sink, "write_archive_batch", watched)
+    _messages(spark, 20).selectExpr("partition", "offset", "published_at", "if(offset < 5, replace(payload, 'tower_id', 'id'), payload) as payload") \
+        .write.parquet(f"{tmp_path}/tower_messages.parquet")
+    jobs.run_to_end(jobs.start_archive(quality.validate(telemetry.read_messages_stream(spark, str(tmp_path))), f"{tmp_path}/archive",
+                                       f"{tmp_path}/rejects", f"{tmp_path}/checkpoint", stored=stored, available_now=True))
+    assert kept == [not stored]
+    assert (spark.read.parquet(f"{tmp_path}/archive").count(), spark.read.parquet(f"{tmp_path}/rejects").count()) == (15, 5)

@@ -232,7 +232,7 @@ def live_telemetry_flow(spark: SparkSession, data_dir: str, base: str | None = N
     enriched = FileServingTable(f"{base}/serving/enriched_alerts")
     started = [
         jobs.start_archive(routed, f"{base}/archive", f"{base}/archive_rejects", f"{base}/checkpoints/archive",
-                           available_now=True),
+                           stored=True, available_now=True),
         jobs.start_serving(jobs.feed_stream(routed), realtime, f"{base}/checkpoints/serving", available_now=True),
         jobs.start_enrichment(jobs.tower_alert_stream(routed), read_replies(spark, data_dir),
                               f"{base}/topics/enriched_alerts", f"{base}/checkpoints/enrichment", enriched,

@@ -180,16 +180,21 @@ def start_serving(feed: DataFrame, table, checkpoint: str, *, available_now: boo
     return _trigger(writer, available_now, interval).start()
 
 
-def start_archive(routed: DataFrame, archive_dir: str, rejects_dir: str, checkpoint: str, *,
+def start_archive(routed: DataFrame, archive_dir: str, rejects_dir: str, checkpoint: str, *, stored: bool = False,
                   available_now: bool = False, interval: str = "5 seconds") -> StreamingQuery:
-    """Commit every micro-batch of valid readings to the archive."""
+    """Commit every micro-batch of valid readings to the archive.
+
+    A micro-batch is read for its archived rows and for its rejects.  It is kept in between, unless
+    ``stored`` says that ``routed`` follows stored columns: picking the rejects there again is cheaper."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # written twice: archived rows and rejects
+        if not stored:
+            batch = batch.persist()
         try:
             archive_sink.write_archive_batch(batch, batch_id, archive_dir, rejects_dir)
         finally:
-            batch.unpersist()
+            if not stored:
+                batch.unpersist()
 
     writer = quality.valid_rows(routed).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
