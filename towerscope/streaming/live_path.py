@@ -47,7 +47,8 @@ class LivePath:
         feed = jobs.feed_stream(routed).withColumn("written_at", F.current_timestamp())
         self.queries = [
             jobs.start_quality_routing(self.messages, f"{base}/routes", f"{base}/checkpoints/quality", **every),
-            jobs.start_archive(routed, f"{base}/archive", f"{base}/archive_rejects", f"{base}/checkpoints/archive", **every),
+            jobs.start_archive(routed, f"{base}/archive", f"{base}/archive_rejects", f"{base}/checkpoints/archive",
+                               stored=True, **every),
             jobs.start_alert_outputs(feed, LIVE_ALERT_COLUMNS, self.alert_topic, self.realtime,
                                      f"{base}/checkpoints/alerts", **every),
             jobs.start_enrichment(jobs.tower_alert_stream(routed), self.replies, self.enriched_topic,
